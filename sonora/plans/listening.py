@@ -16,24 +16,9 @@ from sonora.operators import catalog, plays
 from sonora.operators.collaborative import ratings_matrix as encode_ratings
 from sonora.operators.collaborative import song_dictionary as build_song_dictionary
 from sonora.operators.collaborative import user_dictionary as build_user_dictionary
+from sonora.plans.shared_sql import CLEAN_PLAYS_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
 
-# Shared SQL building blocks: clean plays, song details, requested listeners.
-CLEAN_PLAYS_CTE = (
-    "clean AS (SELECT user_id, song_id, CAST(max(play_count) AS INTEGER) AS play_count "
-    "FROM plays WHERE play_count >= 1 GROUP BY user_id, song_id)"
-)
-SONG_DETAILS_CTE = (
-    "details AS (SELECT m.track_id, m.title, m.song_id, m.release, m.artist_id, m.artist_mbid, "
-    "m.artist_name, m.duration, m.artist_familiarity, m.artist_hotttnesss, m.year, "
-    "m.track_7digitalid, m.shs_perf, m.shs_work, a.danceability, a.energy, a.key, a.loudness, "
-    "a.tempo, a.time_signature FROM track_metadata m JOIN song_attributes a ON m.track_id = a.track_id)"
-)
-REQUESTED_CTE = (
-    "requested AS (SELECT DISTINCT user_id FROM reco_requests "
-    "WHERE user_id IN (SELECT user_id FROM clean))"
-)
-
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One trusted play count per (listener, song)."""

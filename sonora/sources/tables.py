@@ -66,10 +66,19 @@ def read_track_tags_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, sep="\t", header=False, schema=schemas.TRACK_TAGS, quote="")
 
 
-def _read_header_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+# Null marker of the catalog CSV. Empty text is written as a quoted empty
+# field, so null and empty stay distinct through a write and a read.
+NULL_MARKER = "\\N"
+
+
+def _read_header_csv(spark: SparkSession, path: str, schema, null_value: str | None = None) -> DataFrame:
     # Doubled quotes inside quoted fields are the CSV escape; the default
     # backslash escape would mis-split titles that contain quotes.
-    return spark.read.csv(path, header=True, schema=schema, quote='"', escape='"', multiLine=True)
+    options = {} if null_value is None else {"nullValue": null_value}
+    return spark.read.csv(
+        path, header=True, schema=schema, quote='"', escape='"', multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **options,
+    )
 
 
 def read_track_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -85,7 +94,7 @@ def read_song_details_csv(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     schema = T.StructType(schemas.TRACK_METADATA.fields + schemas.SONG_ATTRIBUTES.fields[1:])
-    return _read_header_csv(spark, path, schema)
+    return _read_header_csv(spark, path, schema, null_value=NULL_MARKER)
 
 
 def read_similar_lists_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -109,6 +118,9 @@ def read_genre_text(spark: SparkSession, path: str) -> DataFrame:
 def write_song_details(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the catalog as a header CSV folder whose quoted text round-trips.
 
+    Text keeps its commas, quotes, line breaks, padding and non-ASCII
+    characters; nulls are written as ``\\N`` and empty text as ``""``.
+
     The default mode refuses to overwrite an existing output; pass
     ``mode="overwrite"`` to replace it.
     """
@@ -119,5 +131,8 @@ def write_song_details(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", '""')
+        .option("nullValue", NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
