@@ -7,9 +7,8 @@ tags of a track fall on one side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import math
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.ml.classification import (
@@ -21,6 +20,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sonora.functions.expressions import md5_bucket
 from sonora.functions.features import tag_complete, tag_vector
@@ -188,7 +188,7 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
     return min(1.0, math.exp(-x + a * math.log(x) - gln) * h)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_sf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     out = [
         1.0 if (k is None or k <= 0 or pd.isna(k)) else _upper_gamma_regularized(k / 2.0, s / 2.0)
