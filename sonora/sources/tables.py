@@ -19,6 +19,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(tables_dir: str, name: str) -> str:
+    """Path pattern under which a file stream finds one table's files.
+
+    A file stream source needs a folder or a glob; the single-alternative
+    glob ``name.{parquet}`` matches a table stored as one file or as a folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one listening table from its Parquet file with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
