@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-USABLE = F.col("play_count").isNotNull() & (F.col("play_count") >= 1)
+
+def usable():
+    """A play row is usable when its count is present and at least 1."""
+    return F.col("play_count").isNotNull() & (F.col("play_count") >= 1)
 
 
 def clean_plays(plays: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def clean_plays(plays: DataFrame) -> DataFrame:
     Ids are compared exactly as stored.
     """
     return (
-        plays.where(USABLE & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+        plays.where(usable() & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
         .groupBy("user_id", "song_id")
         .agg(F.max("play_count").cast("int").alias("play_count"))
     )
@@ -116,26 +119,42 @@ def activity_histogram(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per song over usable rows.
+def approx_listeners(plays: DataFrame, lg_config_k: int = 14, salts: int = 16) -> DataFrame:
+    """Estimated distinct listeners per song over usable rows.
+
+    Uses DataSketches HLL sketches: small songs stay in the sketch's exact
+    coupon-list mode, large ones use 2^lg_config_k registers (relative
+    standard error about 1.04 / 2^(lg_config_k / 2), 0.8% at 14). Rows are
+    first sketched per (song, hash of listener mod ``salts``), which splits
+    a hot song over several groups before the shuffle, and the partial
+    sketches are then unioned per song. No exact distinct is shuffled.
 
-    Repeated rows do not change the sketch; no exact distinct is computed.
+    The estimate is read from the union of the song's sketch with itself,
+    which makes the sketch estimate from its register values alone rather
+    than from its insertion history, so the result depends only on the set of
+    listeners: not on row order, partitioning or repeated rows.
     """
-    return (
-        plays.where(USABLE)
-        .groupBy("song_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_listeners"))
+    salt = (F.abs(F.xxhash64("user_id")) % F.lit(salts)).cast("int")
+    partial = (
+        plays.where(usable() & F.col("user_id").isNotNull())
+        .groupBy("song_id", salt.alias("_salt"))
+        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_sketch"))
+    )
+    merged = partial.groupBy("song_id").agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select(
+        "song_id",
+        F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).cast("bigint").alias("approx_listeners"),
     )
 
 
-def approx_top_songs(plays: DataFrame, k: int = 100, rsd: float = 0.01) -> DataFrame:
+def approx_top_songs(plays: DataFrame, k: int = 100, lg_config_k: int = 14) -> DataFrame:
     """The ``k`` songs with the most listeners by sketch estimate.
 
     The final ordering touches one row per song (already aggregated), and the
     top-k is a bounded-size ``TakeOrderedAndProject``.
     """
     return (
-        approx_listeners(plays, rsd)
+        approx_listeners(plays, lg_config_k)
         .orderBy(F.desc("approx_listeners"), F.asc("song_id"))
         .limit(k)
     )

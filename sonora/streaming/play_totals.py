@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.operators.plays import USABLE
+from sonora.operators.plays import usable
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE
 from sonora.session import scratch_path
 from sonora.sources import schemas
@@ -29,7 +29,7 @@ TOTALS_SCHEMA = "song_id string, listeners bigint, total_plays bigint"
 def merge_play_batch(pairs: DataFrame, totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New (pairs, totals) after merging one batch of raw play rows."""
     incoming = (
-        batch.where(USABLE & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
+        batch.where(usable() & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
         .groupBy("user_id", "song_id")
         .agg(F.max("play_count").cast("int").alias("_new"))
     )
