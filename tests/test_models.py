@@ -84,7 +84,7 @@ def test_content_scores_cover_every_release_once(spark):
     )
     coefficients = content.fit_content_models(examples)
     scores = {(r["user_id"], r["track_id"]): r["confidence"]
-              for r in content.score_new_releases(coefficients, releases, release_blocks=3).collect()}
+              for r in content.score_new_releases(coefficients, releases, tasks=3).collect()}
     assert len(scores) == 6
     assert scores[("u1", "t1")] == 5 and scores[("u1", "t2")] == 5
     assert scores[("u2", "t1")] == 10 and scores[("u2", "t2")] == 1
