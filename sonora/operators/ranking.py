@@ -66,10 +66,19 @@ def merge_candidates(similar: DataFrame, collaborative: DataFrame, content: Data
 
 def top_recommendations(merged: DataFrame, details: DataFrame, k: int = 100) -> DataFrame:
     """Each listener's ``k`` best candidates among tracks of the catalog, with
-    display details; ranked by confidence, then track id, then source."""
+    display details; ranked by confidence, then track id, then source.
+
+    Each source is first cut to its own top ``k`` per listener. Within one
+    source a listener's tracks are distinct, so the final order restricted to
+    a source is (confidence, track id); a row outside its source's top ``k``
+    has ``k`` rows ahead of it and cannot reach the final list. The cut is a
+    ranking filter, which Spark applies partially before the shuffle.
+    """
     display = details.select("track_id", "title", "artist_name", "release", "duration", "year")
     described = merged.join(display, "track_id")
-    ranked = top_k_per_group(described, "user_id", [F.desc("confidence"), F.asc("track_id"), F.asc("source")], k)
+    per_source = Window.partitionBy("user_id", "source").orderBy(F.desc("confidence"), F.asc("track_id"))
+    cut = described.withColumn("_source_rank", F.row_number().over(per_source)).where(F.col("_source_rank") <= k)
+    ranked = top_k_per_group(cut, "user_id", [F.desc("confidence"), F.asc("track_id"), F.asc("source")], k)
     return ranked.select(
         "user_id", "rank", "track_id", "title", "artist_name", "release", "duration", "year",
         "confidence", "source",
