@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonora.operators.indexing import with_global_row_number
-from sonora.sources.schemas import ATTRIBUTE_COLUMNS, METADATA_COLUMNS, SONG_DETAILS_COLUMNS
+from sonora.sources.schemas import ATTRIBUTE_COLUMNS, SONG_DETAILS_COLUMNS
 
 NEW_RELEASE_YEAR = 2009
 
@@ -184,6 +184,11 @@ def top_songs_per_year(clean: DataFrame, meta: DataFrame, k: int = 10) -> DataFr
     )
 
 
+def track_details(details: DataFrame, track_id: str) -> DataFrame:
+    """Point lookup of one track's metadata (no rows for an unknown id)."""
+    return song_metadata(details.where(F.col("track_id") == F.lit(track_id)))
+
+
 def details_in_order(details: DataFrame, ids: DataFrame, columns: list[str]) -> DataFrame:
     """Catalog rows for a caller's ordered id list ``ids(pos, track_id)``.
 
@@ -191,7 +196,3 @@ def details_in_order(details: DataFrame, ids: DataFrame, columns: list[str]) ->
     """
     first = ids.groupBy("track_id").agg(F.min("pos").cast("int").alias("pos"))
     return first.join(details, "track_id").select("pos", "track_id", *[c for c in columns if c != "track_id"])
-
-
-def metadata_columns() -> list[str]:
-    return list(METADATA_COLUMNS)

@@ -19,6 +19,13 @@ SOURCE_COLLABORATIVE = "collaborative"
 SOURCE_CONTENT = "content"
 
 
+def scores_frame(spark, scores, key: str = "track_id", value: str = "score") -> DataFrame:
+    """Caller-supplied ``(id, score)`` pairs (a mapping or a list of pairs) as
+    a table ready to join."""
+    pairs = list(scores.items()) if hasattr(scores, "items") else list(scores)
+    return spark.createDataFrame([(str(k), int(v)) for k, v in pairs], f"{key} string, {value} int")
+
+
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep ranks 1..k of each group under a total order."""
     w = Window.partitionBy(group).orderBy(*order)

@@ -73,3 +73,18 @@ class ListeningTables:
     def back_catalog_seeds(self, clean: DataFrame) -> DataFrame:
         """``user_id, track_id, play_count`` of back-catalog tracks."""
         return catalog.listening_history(clean, self.song_details).select("user_id", "track_id", "play_count")
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Expose the tables of a folder to SQL as temporary views under their
+    table names, plus the derived views ``clean_plays``, ``song_details`` and
+    ``similar_edges``. Returns the view names."""
+    t = ListeningTables(spark, tables_dir)
+    names = []
+    for name in ["plays", "track_metadata", "song_attributes", "similar_lists", "track_tags", "genre_lines", "reco_requests"]:
+        t.read(name).createOrReplaceTempView(name)
+        names.append(name)
+    for name, df in [("clean_plays", t.clean_plays), ("song_details", t.song_details), ("similar_edges", t.edges)]:
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

@@ -200,3 +200,30 @@ def test_song_details_csv_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(Exception):
         write_song_details(df, out)
+
+
+def test_views_answer_sql_like_the_jobs(spark):
+    from conftest import tables_dir
+    from sonora.plans import listening
+    from sonora.plans.tables import register_views
+
+    folder = tables_dir("sf0.001")
+    names = register_views(spark, folder)
+    assert {"plays", "clean_plays", "song_details", "similar_edges"} <= set(names)
+    via_sql = spark.sql("SELECT song_id, count(*) AS n FROM clean_plays GROUP BY song_id")
+    via_job = listening.song_popularity(spark, folder)
+    assert rows(via_sql, "song_id", "n") == rows(via_job, "song_id", "listeners")
+
+
+def test_point_lookup_and_scores_frame(spark):
+    from conftest import tables_dir
+    from sonora.plans.tables import ListeningTables
+
+    details = ListeningTables(spark, tables_dir("sf0.001")).song_details
+    some = details.select("track_id", "song_id").orderBy("track_id").first()
+    got = catalog.track_details(details, some["track_id"])
+    assert rows(got, "track_id", "song_id") == [(some["track_id"], some["song_id"])]
+    assert len(got.columns) == 10
+    assert catalog.track_details(details, "TR-unknown").count() == 0
+    frame = ranking.scores_frame(spark, {"tr6": 10, "tr7": 5})
+    assert rows(frame, "track_id", "score") == [("tr6", 10), ("tr7", 5)]
