@@ -93,3 +93,24 @@ def extend_dictionary(existing: DataFrame, keys: DataFrame, key: str, id_col: st
         .withColumn("is_new", F.lit(True))
     )
     return existing.withColumn("is_new", F.lit(False)).unionByName(added)
+
+
+def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], name: str = "rank") -> DataFrame:
+    """Position 1..n of each row within its group under a total order, for
+    groups of any size.
+
+    A window partitioned by the group would put a whole group into one task.
+    Instead every row gets its global position under (group, order); the
+    range-partitioned sort splits a large group across many tasks. A row's
+    rank is its position minus its group's first position, plus one; the
+    first positions come from a partially aggregated minimum per group, joined
+    back on the group key (adaptive execution splits a skewed key's
+    partitions). Rows with a null group are dropped.
+    """
+    numbered = with_global_row_number(df, [F.col(group), *order], "_gpos")
+    starts = numbered.groupBy(group).agg(F.min("_gpos").alias("_gstart"))
+    return (
+        numbered.join(starts, group)
+        .withColumn(name, (F.col("_gpos") - F.col("_gstart") + F.lit(1)).cast("int"))
+        .drop("_gpos", "_gstart")
+    )

@@ -8,9 +8,11 @@ collects a group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonora.operators.indexing import rank_within_groups
+
 
 def usable():
     """A play row is usable when its count is present and at least 1."""
@@ -57,13 +59,12 @@ def plays_of(clean: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def user_play_list(clean: DataFrame, users: DataFrame) -> DataFrame:
-    """Every clean play of the users, ranked most played first (ties by song)."""
-    w = Window.partitionBy("user_id").orderBy(F.desc("play_count"), F.asc("song_id"))
-    return (
-        plays_of(clean, users)
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-        .select("user_id", "song_id", "play_count", "rank")
-    )
+    """Every clean play of the users, ranked most played first (ties by song).
+
+    Ranks come from :func:`rank_within_groups`, so a listener with a very
+    long history is spread over many tasks."""
+    ranked = rank_within_groups(plays_of(clean, users), "user_id", [F.desc("play_count"), F.asc("song_id")])
+    return ranked.select("user_id", "song_id", "play_count", "rank")
 
 
 def song_totals(clean: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ map-side phase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonora.functions.expressions import decimal_or_null, scaled_confidence
+from sonora.operators.indexing import rank_within_groups
 from sonora.session import materialize
 
 
@@ -81,15 +82,16 @@ def collapse_neighbours(weighted: DataFrame, combine: str = "max") -> DataFrame:
 
 def scale_and_rank(weights: DataFrame) -> DataFrame:
     """Scale each listener's weights to 0-10 (best = 10) and rank them by
-    score descending, then track id."""
-    per_user = Window.partitionBy("user_id")
-    ranked = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("track_id"))
-    return (
-        weights.withColumn("_top", F.max("weight").over(per_user))
-        .withColumn("score", scaled_confidence("weight", "_top"))
-        .withColumn("rank", F.row_number().over(ranked).cast("int"))
-        .select("user_id", "track_id", "weight", "score", "rank")
-    )
+    score descending, then track id.
+
+    The listener's best weight is a partial aggregate joined back by
+    listener, and the rank comes from :func:`rank_within_groups`, so a
+    listener with a very large neighbourhood is spread over many tasks.
+    """
+    top = weights.groupBy("user_id").agg(F.max("weight").alias("_top"))
+    scored = weights.join(top, "user_id").withColumn("score", scaled_confidence("weight", "_top"))
+    ranked = rank_within_groups(scored, "user_id", [F.desc("score"), F.asc("track_id")])
+    return ranked.select("user_id", "track_id", "weight", "score", "rank")
 
 
 def similar_track_scores(
@@ -115,10 +117,11 @@ def seed_contributions(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         F.min_by("seed_track_id", F.struct(-F.col("weight"), F.col("seed_track_id"))).alias("seed_track_id")
     )
     per_seed = winners.groupBy("user_id", "seed_track_id").agg(F.count(F.lit(1)).alias("neighbours"))
-    return per_seed.withColumn(
-        "share",
-        F.col("neighbours") / F.sum("neighbours").over(Window.partitionBy("user_id")),
-    ).select("user_id", "seed_track_id", F.col("neighbours").cast("bigint"), F.col("share").cast("double"))
+    per_user = winners.groupBy("user_id").agg(F.count(F.lit(1)).alias("_scored"))
+    return per_seed.join(per_user, "user_id").select(
+        "user_id", "seed_track_id", F.col("neighbours").cast("bigint"),
+        (F.col("neighbours") / F.col("_scored")).cast("double").alias("share"),
+    )
 
 
 def strongest_edges(edges: DataFrame) -> DataFrame:

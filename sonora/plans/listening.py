@@ -16,6 +16,7 @@ from sonora.operators import catalog, plays
 from sonora.operators.collaborative import ratings_matrix as encode_ratings
 from sonora.operators.collaborative import song_dictionary as build_song_dictionary
 from sonora.operators.collaborative import user_dictionary as build_user_dictionary
+from sonora.operators.indexing import rank_within_groups
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
 
@@ -236,17 +237,13 @@ WHERE c.user_id IN (SELECT user_id FROM reco_requests)
 
 
 def user_profile_with_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import Window
-
     t = ListeningTables(spark, tables_dir)
     attrs = t.song_details.select("song_id", "track_id", "danceability", "energy", "key", "loudness", "tempo", "time_signature")
-    w = Window.partitionBy("user_id").orderBy(F.desc("play_count"), F.asc("track_id"))
-    return (
-        t.requested_clean_plays.join(attrs, "song_id")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-        .select("user_id", "track_id", "play_count", "danceability", "energy", "key", "loudness", "tempo",
-                "time_signature", "rank")
+    ranked = rank_within_groups(
+        t.requested_clean_plays.join(attrs, "song_id"), "user_id", [F.desc("play_count"), F.asc("track_id")]
     )
+    return ranked.select("user_id", "track_id", "play_count", "danceability", "energy", "key", "loudness", "tempo",
+                         "time_signature", "rank")
 
 
 USER_PROFILE_WITH_ATTRIBUTES_SQL = f"""

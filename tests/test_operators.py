@@ -227,3 +227,20 @@ def test_point_lookup_and_scores_frame(spark):
     assert catalog.track_details(details, "TR-unknown").count() == 0
     frame = ranking.scores_frame(spark, {"tr6": 10, "tr7": 5})
     assert rows(frame, "track_id", "score") == [("tr6", 10), ("tr7", 5)]
+
+
+def test_rank_within_groups_spreads_a_hot_group(spark):
+    # One group holds most rows, as a very active listener would.
+    df = spark.range(0, 3000, numPartitions=5).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("u"), (F.col("id") % 7).cast("string"))).alias("g"),
+        ((F.col("id") * 7919) % 1000).alias("v"),
+        F.col("id"),
+    )
+    ranked = indexing.rank_within_groups(df, "g", [F.desc("v"), F.asc("id")])
+    got = {}
+    for r in ranked.collect():
+        got.setdefault(r["g"], []).append((r["rank"], -r["v"], r["id"]))
+    for members in got.values():
+        members.sort()
+        assert [m[0] for m in members] == list(range(1, len(members) + 1))
+        assert [m[1:] for m in members] == sorted(m[1:] for m in members)
