@@ -31,9 +31,20 @@ _AUDIO_NAMES = (
 
 
 def parse_genre_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed genre records of the valid lines (lazy; see :func:`genre_records_job`)."""
     return genres.parse_genre_lines(ListeningTables(spark, tables_dir).genre_lines)
 
 
+def genre_records_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parsing job: write the typed records and the quarantine of malformed
+    lines (line number and reason) and return the records as written."""
+    out_dir = out_dir or scratch_path(spark, "genre_records")
+    lines = ListeningTables(spark, tables_dir).genre_lines
+    genres.parse_genre_lines(lines).write.parquet(f"{out_dir}/records")
+    genres.quarantine_genre_lines(lines).write.parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/records")
+
+
 PARSE_GENRE_LINES_SQL = (
     f"WITH {_GENRE_FIELDS_CTE} SELECT line_no, f[1] AS track_id, f[2] AS genre, f[3] AS artist_name, "
     "f[4] AS title, "

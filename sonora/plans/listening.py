@@ -19,11 +19,18 @@ from sonora.operators.collaborative import user_dictionary as build_user_diction
 from sonora.operators.indexing import rank_within_groups
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
+from sonora.session import scratch_path
 
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One trusted play count per (listener, song)."""
-    return ListeningTables(spark, tables_dir).clean_plays
+    """Validation job: one trusted play count per (listener, song).
+
+    Writes the clean table and the quarantine of unusable rows (each with its
+    reason) to a fresh folder below the checkpoint folder and returns the
+    clean table as written."""
+    out_dir = scratch_path(spark, "clean_plays")
+    write_clean_plays(spark, tables_dir, out_dir)
+    return spark.read.parquet(f"{out_dir}/clean_plays")
 
 
 CLEAN_PLAYS_SQL = f"WITH {CLEAN_PLAYS_CTE} SELECT user_id, song_id, play_count FROM clean"

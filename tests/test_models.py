@@ -179,3 +179,17 @@ def test_chi_squared_matches_brute_force(spark):
         else:
             assert got[j]["statistic"] == pytest.approx(stat, rel=1e-9)
             assert 0.0 <= got[j]["p_value"] <= 1.0
+
+
+def test_by_user_table_lookup(spark, small, scratch):
+    from sonora.plans.recommend import read_by_user, write_by_user
+
+    cm = fit_collaborative(small.clean_plays)
+    recs = recommend_songs(cm, None, k=10)
+    write_by_user(recs, f"{scratch}/by_user", buckets=4)
+    one = recs.select("user_id").orderBy("user_id").first()["user_id"]
+    got = read_by_user(spark, f"{scratch}/by_user", one)
+    assert "PartitionFilters: [isnotnull(user_bucket" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["song_id"] for r in got.collect()) == sorted(
+        r["song_id"] for r in recs.where(F.col("user_id") == one).collect()
+    )
