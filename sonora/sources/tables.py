@@ -112,16 +112,22 @@ def read_similar_lists_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_genre_text(spark: SparkSession, path: str) -> DataFrame:
-    """The raw genre file as ``line_no, line`` (line numbers from 1, file order).
+    """The raw genre file (or folder of files) as ``line_no, line``.
 
-    Line numbers come from the file offset order Spark assigns when reading one
-    file per partition range; for a multi-file export, number lines per file.
+    Lines are numbered 1..n in file order: by file path, then by position in
+    the file (split start, then order within the split), through the
+    distributed global numbering, so no single task reads the whole file.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .select("line_no", "line")
+    from sonora.operators.indexing import with_global_row_number
+
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
+    numbered = with_global_row_number(lines, [F.col("_file"), F.col("_start"), F.col("_pos")], "line_no")
+    return numbered.select(F.col("line_no").cast("bigint"), "line")
 
 
 def write_song_details(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -244,3 +244,32 @@ def test_rank_within_groups_spreads_a_hot_group(spark):
         members.sort()
         assert [m[0] for m in members] == list(range(1, len(members) + 1))
         assert [m[1:] for m in members] == sorted(m[1:] for m in members)
+
+
+def test_delimited_exports_round_trip(spark, scratch):
+    from conftest import tables_dir
+    from sonora.plans.tables import ListeningTables
+    from sonora.sources import tables as sources
+
+    t = ListeningTables(spark, tables_dir("sf0.001"))
+    plays_dir = os.path.join(scratch, "plays_tsv")
+    t.plays.write.option("sep", "\t").csv(plays_dir)
+    back = sources.read_plays_tsv(spark, plays_dir)
+    assert sorted(back.collect()) == sorted(t.plays.collect())
+
+    tags_dir = os.path.join(scratch, "tags_tsv")
+    clean_tags = t.track_tags.where(~F.col("tag").contains("\t") & ~F.col("tag").contains("\n") & (F.col("tag") != ""))
+    clean_tags.write.option("sep", "\t").option("quote", "").option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(tags_dir)
+    back_tags = sources.read_track_tags_tsv(spark, tags_dir)
+    assert sorted(back_tags.collect()) == sorted(clean_tags.collect())
+
+    genre_file = os.path.join(scratch, "genre.txt")
+    lines = [r["line"] for r in t.genre_lines.orderBy("line_no").collect()]
+    with open(genre_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    parsed = sources.read_genre_text(spark, genre_file)
+    assert [(r["line_no"], r["line"]) for r in parsed.orderBy("line_no").collect()] == [
+        (i + 1, line) for i, line in enumerate(lines)
+    ]
