@@ -2,8 +2,8 @@
 
 Vectors are built as ``array<double>`` column expressions and converted to ML
 vectors only at the model boundary, so feature building stays in generated
-code. ``half_up`` is round-half-toward-+infinity, matching the original
-feature quantisation.
+code. ``half_up`` is round-half-toward-+infinity, the quantisation rule
+of every feature.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def legacy_scoring_complete() -> Column:
 
 
 def legacy_scoring_vector() -> Column:
-    """The original scoring layout, whose slots differ from training:
+    """The legacy scoring layout, whose slots differ from training:
     ``[r(10*danceability), r(10*energy), tempo, key, time_signature]``."""
     return F.array(
         quantize("danceability", 10),
@@ -61,7 +61,7 @@ def legacy_scoring_vector() -> Column:
 
 
 def as_written_content_example() -> tuple[Column, Column]:
-    """Label and vector of the original content training rows.
+    """Label and vector of the legacy content training rows.
 
     Rows missing danceability, energy or loudness become label 0 with a zero
     vector; otherwise the label is ``r(time_signature)`` and the vector is the
@@ -93,7 +93,7 @@ def tag_vector(artist_int: str = "artist_int") -> Column:
     )
 
 
-# Field numbers of the original 28-value genre layout, in vector order: the six
+# Field numbers of the legacy 28-value genre layout, in vector order: the six
 # scalar fields, field 9 a second time, then pairs of timbre mean and variance
 # fields (27, 32 and 33 are never read).
 LEGACY_GENRE_FIELDS = [4, 5, 6, 7, 8, 9, 9, 20, 10, 21, 11, 22, 12, 23, 13, 24, 14, 25, 15, 26, 16, 28, 17, 29, 18, 30, 19, 31]
@@ -102,7 +102,7 @@ LEGACY_GENRE_FIELDS = [4, 5, 6, 7, 8, 9, 9, 20, 10, 21, 11, 22, 12, 23, 13, 24,
 def genre_vector(layout: str = "full") -> Column:
     """Rounded genre features from the parsed columns.
 
-    ``full``: the 30 audio fields 4-33, each once. ``legacy``: the original
+    ``full``: the 30 audio fields 4-33, each once. ``legacy``: the
     28-value layout of :data:`LEGACY_GENRE_FIELDS`.
     """
     if layout == "full":

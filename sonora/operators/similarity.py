@@ -46,7 +46,7 @@ def weighted_neighbours(seeds: DataFrame, edges: DataFrame, truncate: bool = Fal
     weight, the seed's play count times the edge similarity.
 
     With ``truncate`` the similarity is first cut toward zero to an integer,
-    reproducing the original scoring, which weighs any similarity below 1 as 0.
+    the legacy scoring rule, which weighs any similarity below 1 as 0.
     """
     similarity = F.col("similarity")
     if truncate:
@@ -69,7 +69,7 @@ def collapse_neighbours(weighted: DataFrame, combine: str = "max") -> DataFrame:
 
     ``max`` keeps the largest weight and is independent of order. ``last``
     keeps the weight of the last (seed track id, position) reaching the
-    neighbour, the overwrite order of the original scoring.
+    neighbour, the overwrite order of the legacy scoring.
     """
     if combine == "max":
         agg = F.max("weight")

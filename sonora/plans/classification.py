@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sonora.functions.features import LEGACY_GENRE_FIELDS
 from sonora.operators import genres, tags
 from sonora.plans.tables import ListeningTables
 from sonora.session import scratch_path
@@ -70,9 +71,6 @@ GENRE_FEATURE_VECTORS_SQL = (
     "[floor(CAST(x AS DOUBLE) + 0.5) FOR x IN f[5:34]] AS features FROM valid"
 )
 
-# Field numbers (0-based) of the original 28-value genre layout.
-_LEGACY_FIELDS = [4, 5, 6, 7, 8, 9, 9, 20, 10, 21, 11, 22, 12, 23, 13, 24, 14, 25, 15, 26, 16, 28, 17, 29, 18, 30, 19, 31]
-
 
 def genre_feature_vectors_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genres.genre_features(_records(spark, tables_dir), "legacy")
@@ -80,7 +78,7 @@ def genre_feature_vectors_legacy(spark: SparkSession, tables_dir: str) -> DataFr
 
 GENRE_FEATURE_VECTORS_LEGACY_SQL = (
     f"WITH {_GENRE_FIELDS_CTE} SELECT line_no, f[1] AS track_id, f[2] AS genre, ["
-    + ", ".join(f"floor(CAST(f[{i + 1}] AS DOUBLE) + 0.5)" for i in _LEGACY_FIELDS)
+    + ", ".join(f"floor(CAST(f[{i + 1}] AS DOUBLE) + 0.5)" for i in LEGACY_GENRE_FIELDS)
     + "] AS features FROM valid"
 )
 
@@ -146,7 +144,7 @@ def genre_classify_large(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_predictions_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Small forest on the original 28-value feature layout."""
+    """Small forest on the legacy 28-value feature layout."""
     return run_genre_job(spark, tables_dir, 2, 10, layout="legacy").predictions
 
 

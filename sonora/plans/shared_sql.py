@@ -51,7 +51,7 @@ ALL_SEEDS_CTE = (
 
 def similarity_scores_sql(seeds_cte: str, truncate: bool = False, combine: str = "max") -> str:
     """Scores of the neighbours of each listener's seeds (see the similarity
-    scoring job); ``truncate`` and ``combine='last'`` give the original rules."""
+    scoring job); ``truncate`` and ``combine='last'`` give the legacy rules."""
     sim = "trunc(e.similarity)" if truncate else "e.similarity"
     if combine == "max":
         weights = (

@@ -2,7 +2,7 @@
 
 The columnar readers load ``<tables_dir>/<name>.parquet`` with a declared
 schema, so Catalyst prunes columns and pushes filters into the scan. The text
-readers accept the original delimited exports of the same data (tab-separated
+readers accept delimited text exports of the same data (tab-separated
 plays and tags, header CSVs for the catalog, packed similarity lists, the raw
 genre file), producing the same columns as the columnar readers.
 """
