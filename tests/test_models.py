@@ -193,3 +193,24 @@ def test_by_user_table_lookup(spark, small, scratch):
     assert sorted(r["song_id"] for r in got.collect()) == sorted(
         r["song_id"] for r in recs.where(F.col("user_id") == one).collect()
     )
+
+
+def test_grouped_fit_agrees_with_spark_ml(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 5)) * [2.0, 2.0, 3.0, 5.0, 20.0] + [5.0, 5.0, 5.0, -8.0, 120.0]
+    logits = np.stack([x[:, 0] - 5, x[:, 1] - 5, (x[:, 4] - 120) / 10], axis=1)
+    y = np.array([2, 6, 9])[logits.argmax(axis=1)]
+    classes, b, w = content._fit_softmax(x, y, reg=0.01)
+    ours = classes[np.argmax(x @ w.T + b, axis=1)]
+
+    df = spark.createDataFrame([(float(label), [float(v) for v in row]) for label, row in zip(y, x)],
+                               "label double, features array<double>")
+    lr = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0, maxIter=200, tol=1e-10)
+    model = lr.fit(df.select("label", array_to_vector("features").alias("features")))
+    theirs = [int(r["prediction"]) for r in model.transform(
+        df.select("label", array_to_vector("features").alias("features"))).collect()]
+    agreement = float(np.mean(ours == np.array(theirs)))
+    assert agreement >= 0.97

@@ -62,3 +62,27 @@ def test_catalog_upsert_restart_matches_batch_join(spark, scratch):
     got = catalog_upsert.read_song_details(spark, state)
     cols = list(t.song_details.columns)
     assert rows_of(spark_rows(got.select(cols)), cols) == rows_of(spark_rows(t.song_details), cols)
+
+
+def test_request_serving_restart_answers_each_request_once(spark, scratch):
+    from sonora.operators import similarity
+    from sonora.streaming import request_serving
+
+    folder = tables_dir("sf0.001")
+    t = ListeningTables(spark, folder)
+    files = _split_into_files(t.reco_requests, os.path.join(scratch, "rparts"), 2)
+    source = os.path.join(scratch, "requests")
+    out = os.path.join(scratch, "answers")
+    _link(files[:1], source)
+    request_serving.serve_similar_scores(spark, folder, source, out, max_files_per_trigger=1)
+    _link(files[1:], source)
+    request_serving.serve_similar_scores(spark, folder, source, out, max_files_per_trigger=1)
+    request_serving.serve_similar_scores(spark, folder, source, out, max_files_per_trigger=1)
+
+    got = request_serving.read_answers(spark, out, request_serving.SIMILAR_ANSWER_SCHEMA)
+    scores = similarity.similar_track_scores(t.back_catalog_seeds(t.requested_clean_plays), t.edges)
+    expected = t.reco_requests.select("request_id", "user_id").join(scores, "user_id").select(
+        "request_id", "user_id", "track_id", "score", "rank"
+    )
+    cols = ["request_id", "user_id", "track_id", "score", "rank"]
+    assert rows_of(spark_rows(got.select(cols)), cols) == rows_of(spark_rows(expected), cols)
