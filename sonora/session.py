@@ -61,12 +61,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sonora/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as Parquet to a fresh folder
+    below the shared checkpoint folder and reading it back.
 
     Used where a plan would otherwise be evaluated twice and both evaluations
-    must see the same rows (global numbering), and to bound the lineage of
-    iterative jobs.
+    must see the same rows (global numbering), where a costly intermediate
+    feeds several consumers, and to bound the lineage of iterative jobs. The
+    written table survives the loss of any executor, and reading it back is
+    columnar, so later stages read only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
