@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from sonora.functions.expressions import md5_bucket
 from sonora.functions.features import tag_complete, tag_vector
-from sonora.operators.indexing import build_dictionary
+from sonora.operators.indexing import build_dictionary, with_global_row_number
 
 TAG_FEATURES = 6
 
@@ -103,18 +103,37 @@ class TagRun:
 
 def classify_tags(examples: DataFrame, method: str = "logistic", seed: int = 42) -> TagRun:
     """Train the chosen classifier on complete training rows and predict every
-    test row; incomplete test rows predict tag id 0."""
-    num_classes = examples.agg(F.max("tag_id")).first()[0] or 0
-    meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes) + 1, "name": "label"}}
-    vectors = examples.withColumn("vec", array_to_vector(F.col("features"))).withColumn(
-        "label", F.col("tag_id").cast("double").alias("label", metadata=meta)
-    )
-    train = vectors.where(F.col("is_train") & F.col("complete"))
-    model = _estimator(method, seed).fit(train)
-    test = vectors.where(~F.col("is_train"))
-    scored = model.transform(test.where(F.col("complete"))).select(
-        "track_id", "tag", "tag_id", F.col("prediction").cast("int").alias("predicted_tag_id")
-    )
+    test row; incomplete test rows predict tag id 0.
+
+    Logistic regression and the trees see the tag id as a nominal label with
+    every tag id declared as a class. Naive Bayes keeps a prior and a
+    Gaussian per declared class, so a tag absent from training could still
+    win; it is trained on the training tags renumbered 0..m-1 and its
+    predictions are mapped back, so it predicts only tags seen in training.
+    """
+    train_rows = examples.where(F.col("is_train") & F.col("complete"))
+    test = examples.where(~F.col("is_train"))
+    if method == "bayes":
+        seen = with_global_row_number(
+            train_rows.select("tag_id").distinct(), [F.col("tag_id")], "_class", start=0
+        ).select("tag_id", F.col("_class").cast("double").alias("_class"))
+        train = train_rows.join(seen, "tag_id").select(
+            array_to_vector("features").alias("vec"), F.col("_class").alias("label")
+        )
+        model = _estimator(method, seed).fit(train)
+        scored = (
+            model.transform(test.where(F.col("complete")).withColumn("vec", array_to_vector("features")))
+            .join(seen.select(F.col("_class").alias("prediction"), F.col("tag_id").alias("predicted_tag_id")), "prediction")
+            .select("track_id", "tag", "tag_id", F.col("predicted_tag_id").cast("int"))
+        )
+    else:
+        num_classes = examples.agg(F.max("tag_id")).first()[0] or 0
+        meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes) + 1, "name": "label"}}
+        label = F.col("tag_id").cast("double").alias("label", metadata=meta)
+        model = _estimator(method, seed).fit(train_rows.select(array_to_vector("features").alias("vec"), label))
+        scored = model.transform(test.where(F.col("complete")).withColumn("vec", array_to_vector("features"))).select(
+            "track_id", "tag", "tag_id", F.col("prediction").cast("int").alias("predicted_tag_id")
+        )
     incomplete = test.where(~F.col("complete")).select("track_id", "tag", "tag_id", F.lit(0).alias("predicted_tag_id"))
     predictions = scored.unionByName(incomplete)
     correct = F.avg(F.when(F.col("tag_id") == F.col("predicted_tag_id"), 1.0).otherwise(0.0))

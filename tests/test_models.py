@@ -142,17 +142,22 @@ def test_genre_forest_beats_majority_at_larger_scale(spark):
     assert run.metrics.first()["accuracy"] > majority
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("method", tags.CLASSIFIERS)
-def test_tag_classifiers_predict_known_tags(spark, method):
-    t = ListeningTables(spark, tables_dir("sf0.001"))
+def test_tag_classifiers_predict_known_tags(spark, method, folder):
+    t = ListeningTables(spark, tables_dir(folder))
     examples = tags.tag_examples(t.track_tags, t.song_attributes, t.track_metadata)
     run = tags.classify_tags(examples, method)
     train_ids = {r["tag_id"] for r in examples.where("is_train AND complete").collect()}
+    complete = {(r["track_id"], r["tag"]) for r in examples.where("NOT is_train AND complete").collect()}
     test_rows = examples.where("NOT is_train").count()
     preds = run.predictions.collect()
     assert len(preds) == test_rows
     for r in preds:
-        assert r["predicted_tag_id"] == 0 or r["predicted_tag_id"] in train_ids
+        if (r["track_id"], r["tag"]) in complete:
+            assert r["predicted_tag_id"] in train_ids
+        else:
+            assert r["predicted_tag_id"] == 0
     assert 0.0 <= run.metrics.first()["accuracy"] <= 1.0
 
 
