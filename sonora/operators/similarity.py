@@ -180,14 +180,15 @@ def two_hop(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest track id of its undirected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Rounds grow with the logarithm of the component diameter in
     practice. Each round's labels are checkpointed, so lineage stays short and
-    a lost executor recomputes one round only.
+    a lost executor recomputes one round only. Rounds continue until no label
+    changes; every earlier round lowers at least one label, so this ends.
     """
     pairs = edges.where(F.col("similar_track_id").isNotNull()).select(
         F.col("track_id").alias("src"), F.col("similar_track_id").alias("dst")
@@ -196,7 +197,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     links = materialize(links.where(F.col("src") != F.col("dst")).distinct())
     nodes = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             links.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
