@@ -219,3 +219,26 @@ def test_grouped_fit_agrees_with_spark_ml(spark):
         df.select("label", array_to_vector("features").alias("features"))).collect()]
     agreement = float(np.mean(ours == np.array(theirs)))
     assert agreement >= 0.97
+
+
+def test_cell_top_k_matches_full_scoring(spark):
+    rng = np.random.default_rng(3)
+    examples = spark.createDataFrame(
+        [(f"u{u}", float(rng.integers(0, 11)), [float(v) for v in rng.normal(size=5) * [3, 3, 3, 5, 20] + [5, 5, 5, -8, 120]])
+         for u in range(12) for _ in range(15)],
+        "user_id string, label double, features array<double>",
+    )
+    releases = spark.createDataFrame(
+        [(f"t{i:03d}", bool(i % 9), [float(v) for v in rng.normal(size=5) * [3, 3, 3, 5, 20] + [5, 5, 5, -8, 120]])
+         for i in range(60)],
+        "track_id string, complete boolean, features array<double>",
+    )
+    coefficients = content.fit_content_models(examples)
+    full = content.score_new_releases(coefficients, releases, tasks=4)
+    cut = content.score_new_releases(coefficients, releases, tasks=4, keep_top=7)
+    from sonora.operators.ranking import top_k_per_group
+
+    order = [F.desc("confidence"), F.asc("track_id")]
+    a = sorted(tuple(r) for r in top_k_per_group(full, "user_id", order, 7).select("user_id", "rank", "track_id", "confidence").collect())
+    b = sorted(tuple(r) for r in top_k_per_group(cut, "user_id", order, 7).select("user_id", "rank", "track_id", "confidence").collect())
+    assert a == b and len(a) == 12 * 7
