@@ -92,6 +92,32 @@ def top_recommendations(merged: DataFrame, details: DataFrame, k: int = 100) ->
     )
 
 
+def recommend_from_sources(
+    similar: DataFrame, collaborative: DataFrame, content: DataFrame, details: DataFrame, k: int = 100
+) -> DataFrame:
+    """The same list as ``top_recommendations(merge_candidates(...))``,
+    without merging whole sources.
+
+    Each source is restricted to catalog tracks and cut to its own top ``k``
+    per listener first. Within a source a listener's tracks are distinct, so
+    this cut is exact, and the partial ranking filter runs before any
+    shuffle; only the cut rows are merged, made distinct and ranked.
+    """
+    catalog_tracks = details.select("track_id")
+    order = [F.desc("confidence"), F.asc("track_id")]
+    cut = [
+        top_k_per_group(as_candidates(df, conf, source).join(catalog_tracks, "track_id", "left_semi"), "user_id", order, k)
+        .drop("rank")
+        for df, conf, source in (
+            (similar, "score", SOURCE_SIMILAR),
+            (collaborative, "confidence", SOURCE_COLLABORATIVE),
+            (content, "confidence", SOURCE_CONTENT),
+        )
+    ]
+    merged = cut[0].unionByName(cut[1]).unionByName(cut[2]).distinct()
+    return top_recommendations(merged, details, k)
+
+
 def scores_with_details(scores: DataFrame, details: DataFrame) -> DataFrame:
     """Similarity scores left-joined to display details; the score's own
     track id is kept, so unknown tracks keep their score with null details."""

@@ -273,3 +273,23 @@ def test_delimited_exports_round_trip(spark, scratch):
     assert [(r["line_no"], r["line"]) for r in parsed.orderBy("line_no").collect()] == [
         (i + 1, line) for i, line in enumerate(lines)
     ]
+
+
+def test_recommend_from_sources_equals_merge_then_rank(spark, golden):
+    details, _, _ = golden
+    similar = spark.createDataFrame([("ua", "tr6", 10), ("ua", "tr7", 5), ("ua", "tr3", 3), ("ua", "tr8", 2), ("ub", "tr1", 4)],
+                                    "user_id string, track_id string, score int")
+    collab = spark.createDataFrame([("ua", "tr6", 10), ("ua", "tr2", 5), ("ua", "tr3", 5)],
+                                   "user_id string, track_id string, confidence int")
+    contents = spark.createDataFrame([("ua", "tr4", 4), ("ua", "tr7", 0), ("ub", "tr7", 9), ("ub", "tr4", 9)],
+                                     "user_id string, track_id string, confidence int")
+    cols = ["user_id", "rank", "track_id", "confidence", "source"]
+    for k in (1, 2, 3, 100):
+        merged = ranking.top_recommendations(ranking.merge_candidates(similar, collab, contents), details, k)
+        direct = ranking.recommend_from_sources(similar, collab, contents, details, k)
+        assert rows(direct, *cols) == rows(merged, *cols)
+    top = ranking.recommend_from_sources(similar, collab, contents, details, 100).where("user_id = 'ua'")
+    assert [(r["track_id"], r["confidence"], r["source"]) for r in top.orderBy("rank").collect()] == [
+        ("tr6", 10, "collaborative"), ("tr6", 10, "similar"), ("tr2", 5, "collaborative"), ("tr3", 5, "collaborative"),
+        ("tr7", 5, "similar"), ("tr4", 4, "content"), ("tr3", 3, "similar"), ("tr7", 0, "content"),
+    ]
