@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sonora.operators import catalog, plays, similarity
+from sonora.session import materialize
 from sonora.sources import tables
 
 
@@ -68,7 +69,10 @@ class ListeningTables:
 
     @cached_property
     def requested_clean_plays(self) -> DataFrame:
-        return plays.plays_of(self.clean_plays, self.requested_users)
+        """Clean plays of the requested listeners, written once to the
+        checkpoint folder: every serving job reads them several times (seeds,
+        candidates, content features), and they are a small slice of plays."""
+        return materialize(plays.plays_of(self.clean_plays, self.requested_users), "requested_plays")
 
     def back_catalog_seeds(self, clean: DataFrame) -> DataFrame:
         """``user_id, track_id, play_count`` of back-catalog tracks."""
