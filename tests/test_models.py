@@ -242,3 +242,25 @@ def test_cell_top_k_matches_full_scoring(spark):
     a = sorted(tuple(r) for r in top_k_per_group(full, "user_id", order, 7).select("user_id", "rank", "track_id", "confidence").collect())
     b = sorted(tuple(r) for r in top_k_per_group(cut, "user_id", order, 7).select("user_id", "rank", "track_id", "confidence").collect())
     assert a == b and len(a) == 12 * 7
+
+
+def test_content_fit_handles_listeners_split_across_batches(spark):
+    rng = np.random.default_rng(11)
+    data = [(f"u{u}", float(rng.integers(0, 11)), [float(v) for v in rng.normal(size=5) * [3, 3, 3, 5, 20] + [5, 5, 5, -8, 120]])
+            for u in range(9) for _ in range(4 + u)]
+    examples = spark.createDataFrame(data, "user_id string, label double, features array<double>")
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        fitted = {r["user_id"]: r for r in content.fit_content_models(examples, partitions=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert sorted(fitted) == sorted({u for u, _, _ in data})
+    for user, row in fitted.items():
+        rows = [(lab, f) for u, lab, f in data if u == user]
+        assert row["examples"] == len(rows)
+        x = np.array([f for _, f in rows])
+        y = np.array([lab for lab, _ in rows]).astype(int)
+        classes, b, w = content._fit_softmax(x, y, 0.01)
+        for k, c in enumerate(classes):
+            assert row[f"b_{c}"] == pytest.approx(b[k], rel=1e-9, abs=1e-9)
