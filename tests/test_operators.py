@@ -293,3 +293,31 @@ def test_recommend_from_sources_equals_merge_then_rank(spark, golden):
         ("tr6", 10, "collaborative"), ("tr6", 10, "similar"), ("tr2", 5, "collaborative"), ("tr3", 5, "collaborative"),
         ("tr7", 5, "similar"), ("tr4", 4, "content"), ("tr3", 3, "similar"), ("tr7", 0, "content"),
     ]
+
+
+def test_quarantines_match_brute_force(spark):
+    import re
+
+    from conftest import data_root
+    from sonora.operators import genres, plays
+    from sonora.plans.tables import ListeningTables
+
+    t = ListeningTables(spark, os.path.join(data_root(), "odd"))
+    raw = t.plays.collect()
+    bad = plays.quarantine_plays(t.plays).collect()
+    assert len(bad) == sum(1 for r in raw if r["play_count"] is None or r["play_count"] < 1)
+    assert {r["reason"] for r in bad} <= {"missing play_count", "zero play_count", "negative play_count"}
+
+    decimal = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
+    valid, invalid = set(), set()
+    for r in t.genre_lines.collect():
+        line = r["line"]
+        if line.strip() == "" or line.startswith("#"):
+            continue
+        f = line.split(",")
+        ok = len(f) == 34 and f[0] != "" and f[1] != "" and all(decimal.fullmatch(v) for v in f[4:34])
+        (valid if ok else invalid).add(r["line_no"])
+    assert {r["line_no"] for r in genres.parse_genre_lines(t.genre_lines).collect()} == valid
+    quarantined = genres.quarantine_genre_lines(t.genre_lines).collect()
+    assert {r["line_no"] for r in quarantined} == invalid
+    assert all(r["reason"] for r in quarantined)
