@@ -64,8 +64,9 @@ def split_stats(examples: DataFrame) -> DataFrame:
 
 
 def tag_track_counts(tags: DataFrame) -> DataFrame:
-    """Tracks and raw spellings per normalised tag (trimmed, lower-cased)."""
-    normal = F.lower(F.regexp_replace(F.col("tag"), r"^\s+|\s+$", ""))
+    """Tracks and raw spellings per normalised tag: surrounding white space
+    (any Unicode white space) removed, then lower-cased."""
+    normal = F.lower(F.regexp_replace(F.col("tag"), r"(?U)^\s+|\s+$", ""))
     return (
         tags.select("track_id", "tag", normal.alias("_norm"))
         .where(F.col("_norm") != "")

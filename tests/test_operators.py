@@ -321,3 +321,25 @@ def test_quarantines_match_brute_force(spark):
     quarantined = genres.quarantine_genre_lines(t.genre_lines).collect()
     assert {r["line_no"] for r in quarantined} == invalid
     assert all(r["reason"] for r in quarantined)
+
+
+def test_tag_track_counts_match_brute_force(spark):
+    from conftest import data_root
+    from sonora.operators import tags
+
+    # Tags made up for the test: padding, case, tabs, no-break spaces, empty.
+    extra = spark.createDataFrame(
+        [("TRX1", "  Rock\t"), ("TRX1", "rock"), ("TRX2", "\u00a0ROCK"), ("TRX3", "   "), ("TRX3", ""), ("TRX4", "Ärger")],
+        "track_id string, tag string",
+    )
+    base = spark.read.parquet(os.path.join(data_root(), "odd", "track_tags.parquet"))
+    df = base.unionByName(extra)
+    expected = {}
+    for r in df.collect():
+        norm = r["tag"].strip().lower()
+        if norm:
+            e = expected.setdefault(norm, (set(), set()))
+            e[0].add(r["track_id"])
+            e[1].add(r["tag"])
+    got = {r["tag"]: (r["tracks"], r["spellings"]) for r in tags.tag_track_counts(df).collect()}
+    assert got == {k: (len(v[0]), len(v[1])) for k, v in expected.items()}
