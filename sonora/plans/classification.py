@@ -19,7 +19,7 @@ from sonora.session import scratch_path
 # Valid genre lines split into fields (blank, comment and malformed lines out).
 _GENRE_FIELDS_CTE = (
     "raw AS (SELECT line_no, string_split(line, ',') AS f FROM genre_lines "
-    "WHERE trim(line) <> '' AND NOT starts_with(line, '#')), "
+    "WHERE NOT regexp_full_match(line, '\\s*') AND NOT starts_with(line, '#')), "
     "valid AS (SELECT line_no, f FROM raw WHERE len(f) = 34 AND f[1] <> '' AND f[2] <> '' "
     "AND len(list_filter(f[5:34], lambda x: regexp_full_match(x, "
     "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'))) = 30)"
