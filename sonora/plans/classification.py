@@ -9,6 +9,8 @@ test each feature's independence from the tag.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sonora.functions.features import LEGACY_GENRE_FIELDS
@@ -16,6 +18,8 @@ from sonora.operators import genres, tags
 from sonora.plans.tables import ListeningTables
 from sonora.session import scratch_path
 
+LOG = logging.getLogger("sonora")
+
 # Valid genre lines split into fields (blank, comment and malformed lines out).
 _GENRE_FIELDS_CTE = (
     "raw AS (SELECT line_no, string_split(line, ',') AS f FROM genre_lines "
@@ -124,12 +128,18 @@ def run_genre_job(
     spark: SparkSession, tables_dir: str, num_trees: int = 2, max_depth: int = 10, layout: str = "full",
     model_path: str | None = None,
 ) -> genres.GenreRun:
-    """Train, save (model and label index) and evaluate the genre forest."""
+    """Train, save (model, label index and metrics) and evaluate the genre
+    forest; the accuracy and test error are logged and, with ``model_path``,
+    written beside the model."""
     records = _records(spark, tables_dir)
     run = genres.classify_genres(records, num_trees=num_trees, max_depth=max_depth, layout=layout)
     if model_path:
         run.model.write().overwrite().save(f"{model_path}/forest")
         genres.label_index(records).write.mode("overwrite").parquet(f"{model_path}/label_index")
+        run.metrics.write.mode("overwrite").parquet(f"{model_path}/metrics")
+        metrics = spark.read.parquet(f"{model_path}/metrics").first()
+        LOG.info("genre forest (%d trees, depth %d, %s layout): accuracy %.4f, test error %.4f",
+                 num_trees, max_depth, layout, metrics["accuracy"], metrics["test_error"])
     return run
 
 
@@ -145,7 +155,8 @@ def genre_classify_large(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_predictions_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Small forest on the legacy 28-value feature layout."""
-    return run_genre_job(spark, tables_dir, 2, 10, layout="legacy").predictions
+    return run_genre_job(spark, tables_dir, 2, 10, layout="legacy",
+                         model_path=scratch_path(spark, "genre_forest_legacy")).predictions
 
 
 def genre_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,21 +235,27 @@ def tag_chi_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.chi_squared(_tag_examples(spark, tables_dir))
 
 
-def run_tag_job(spark: SparkSession, tables_dir: str, method: str) -> tags.TagRun:
-    return tags.classify_tags(_tag_examples(spark, tables_dir), method)
+def run_tag_job(spark: SparkSession, tables_dir: str, method: str, metrics_path: str | None = None) -> tags.TagRun:
+    """Train and evaluate one tag classifier; with ``metrics_path`` the
+    accuracy is written there and logged."""
+    run = tags.classify_tags(_tag_examples(spark, tables_dir), method)
+    if metrics_path:
+        run.metrics.write.mode("overwrite").parquet(metrics_path)
+        LOG.info("tag classifier %s: accuracy %.4f", method, spark.read.parquet(metrics_path).first()["accuracy"])
+    return run
 
 
 def tag_classify_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_tag_job(spark, tables_dir, "logistic").predictions
+    return run_tag_job(spark, tables_dir, "logistic", scratch_path(spark, "tag_logistic_metrics")).predictions
 
 
 def tag_classify_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_tag_job(spark, tables_dir, "forest").predictions
+    return run_tag_job(spark, tables_dir, "forest", scratch_path(spark, "tag_forest_metrics")).predictions
 
 
 def tag_classify_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_tag_job(spark, tables_dir, "tree").predictions
+    return run_tag_job(spark, tables_dir, "tree", scratch_path(spark, "tag_tree_metrics")).predictions
 
 
 def tag_classify_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_tag_job(spark, tables_dir, "bayes").predictions
+    return run_tag_job(spark, tables_dir, "bayes", scratch_path(spark, "tag_bayes_metrics")).predictions
