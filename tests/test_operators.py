@@ -343,3 +343,21 @@ def test_tag_track_counts_match_brute_force(spark):
             e[1].add(r["tag"])
     got = {r["tag"]: (r["tracks"], r["spellings"]) for r in tags.tag_track_counts(df).collect()}
     assert got == {k: (len(v[0]), len(v[1])) for k, v in expected.items()}
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A made-up graph: a 40-node chain in shuffled order, a self loop, a
+    # separate pair and an edge with no similarity score.
+    import random
+
+    ids = [f"T{i:03d}" for i in range(40)]
+    order = list(range(39))
+    random.Random(5).shuffle(order)
+    rows = [(ids[i + 1], 0, ids[i], 0.5) for i in order]
+    rows += [("S1", 0, "S1", 1.0), ("P1", 0, "P2", None)]
+    edges = spark.createDataFrame(rows, "track_id string, pos int, similar_track_id string, similarity double")
+    got = {r["track_id"]: (r["component_id"], r["component_size"]) for r in similarity.connected_components(edges).collect()}
+    assert all(got[i] == ("T000", 40) for i in ids)
+    assert got["S1"] == ("S1", 1)
+    assert got["P1"] == ("P1", 2) and got["P2"] == ("P1", 2)
+    assert len(got) == 43
