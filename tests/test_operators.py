@@ -361,3 +361,10 @@ def test_connected_components_on_a_long_chain(spark):
     assert got["S1"] == ("S1", 1)
     assert got["P1"] == ("P1", 2) and got["P2"] == ("P1", 2)
     assert len(got) == 43
+
+
+def test_numbering_and_ranks_of_empty_input(spark):
+    empty = spark.createDataFrame([], "g string, v int")
+    assert indexing.with_global_row_number(empty, [F.col("v")], "n").count() == 0
+    assert indexing.rank_within_groups(empty, "g", [F.col("v")]).count() == 0
+    assert indexing.build_dictionary(empty, "g", "id").count() == 0
