@@ -264,3 +264,10 @@ def test_content_fit_handles_listeners_split_across_batches(spark):
         classes, b, w = content._fit_softmax(x, y, 0.01)
         for k, c in enumerate(classes):
             assert row[f"b_{c}"] == pytest.approx(b[k], rel=1e-9, abs=1e-9)
+
+
+def test_hybrid_for_unknown_listeners_is_empty(spark, small):
+    cm = fit_collaborative(small.clean_plays)
+    # Listener ids made up for the test; none of them has played anything.
+    nobody = spark.createDataFrame([("not-a-listener",), ("ANOTHER ",)], "user_id string")
+    assert recommend.hybrid_recommendations(small, nobody, cm).count() == 0
