@@ -95,22 +95,30 @@ def extend_dictionary(existing: DataFrame, keys: DataFrame, key: str, id_col: st
     return existing.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
-def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], name: str = "rank") -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], name: str = "rank", as_type: str = "int") -> DataFrame:
     """Position 1..n of each row within its group under a total order, for
     groups of any size.
 
     A window partitioned by the group would put a whole group into one task.
-    Instead every row gets its global position under (group, order); the
-    range-partitioned sort splits a large group across many tasks. A row's
-    rank is its position minus its group's first position, plus one; the
-    first positions come from a partially aggregated minimum per group, joined
-    back on the group key (adaptive execution splits a skewed key's
-    partitions). Rows with a null group are dropped.
+    Instead the rows are range-partitioned and sorted by (group, order), which
+    splits a large group over many partitions. A row's rank is its place among
+    the rows of its group in its own partition, plus the group's rows in
+    earlier partitions. These offsets have one row per group and partition and
+    are joined on both, so no join key holds more rows than one partition does.
+    Rows with a null group are dropped.
     """
-    numbered = with_global_row_number(df, [F.col(group), *order], "_gpos")
-    starts = numbered.groupBy(group).agg(F.min("_gpos").alias("_gstart"))
+    rows = df.where(F.col(group).isNotNull()).orderBy(F.col(group), *order)
+    numbered = materialize(rows.withColumn("_row_uid", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright("_row_uid", _LOCAL_BITS))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        numbered.groupBy(group, "_part")
+        .agg(F.min("_row_uid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .drop("_rows")
+    )
     return (
-        numbered.join(starts, group)
-        .withColumn(name, (F.col("_gpos") - F.col("_gstart") + F.lit(1)).cast("int"))
-        .drop("_gpos", "_gstart")
+        numbered.join(runs, [group, "_part"])
+        .withColumn(name, (F.col("_row_uid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast(as_type))
+        .drop("_row_uid", "_part", "_first", "_offset")
     )
