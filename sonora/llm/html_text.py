@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField
 
 from sonora.llm.words import map_texts
-from sonora.session import scratch_path
+from sonora.session import materialize, scratch_path
 
 TRAINING_PAGES = 500
 TREES, TREE_DEPTH = 12, 5
@@ -309,7 +309,7 @@ def fit_node_model(spark: SparkSession, pages: int = TRAINING_PAGES, seed: int =
         rows.append(np.column_stack([holds, page.features()]))
     table = pd.DataFrame(np.concatenate(rows)).add_prefix("x").rename(columns={"x0": "label"})
     features = VectorAssembler(inputCols=[*table.columns[1:]], outputCol="features")
-    examples = features.transform(spark.createDataFrame(table)).select("label", "features")
+    examples = features.transform(materialize(spark.createDataFrame(table).coalesce(1), "nodes")).select("label", "features")
     model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=seed).fit(examples)
     path = scratch_path(spark, "page-nodes")
     model.save(path)
