@@ -26,7 +26,7 @@ from sonora.llm.words import map_texts
 from sonora.session import materialize, scratch_path
 
 TRAINING_PAGES = 500
-TREES, TREE_DEPTH = 12, 5
+TREES, TREE_DEPTH = 8, 4
 
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style title template iframe svg math object canvas audio video select button textarea noscript datalist".split())
