@@ -53,11 +53,12 @@ def md5_bucket(key, seed: int = 42, buckets: int = 100) -> Column:
 
 # Plain decimal text: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. No surrounding spaces, no nan or inf.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_or_null(c) -> Column:
     """Parse text as a finite double; text that is not a plain decimal number
-    (empty, nan, inf, padded) gives null."""
+    (empty, nan, inf, padded) or too large for a double gives null."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    number = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)

@@ -106,11 +106,10 @@ def attribute_completeness(attrs: DataFrame) -> DataFrame:
 
 def unknown_song_plays(clean: DataFrame, meta: DataFrame) -> DataFrame:
     """Played songs absent from the metadata, with their listeners and plays."""
-    return (
-        clean.join(meta.select("song_id"), "song_id", "left_anti")
-        .groupBy("song_id")
-        .agg(F.count(F.lit(1)).alias("listeners"), F.sum("play_count").cast("bigint").alias("total_plays"))
+    totals = clean.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("play_count").cast("bigint").alias("total_plays")
     )
+    return totals.join(meta.select("song_id"), "song_id", "left_anti")
 
 
 def song_popularity(clean: DataFrame, details: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonora.operators.indexing import rank_within_groups
+from sonora.session import materialize
 
 
 def usable():
@@ -76,8 +77,11 @@ def song_totals(clean: DataFrame) -> DataFrame:
 
 
 def listener_summary(clean: DataFrame, details: DataFrame) -> DataFrame:
-    """Breadth and depth of each listener's history, and catalog coverage."""
-    known = details.select("song_id").distinct().withColumn("_known", F.lit(1))
+    """Breadth and depth of each listener's history, and catalog coverage.
+
+    The known songs are written first: both sides of the join then come
+    straight from a shuffle, and adaptive execution can split a hot song."""
+    known = materialize(details.select("song_id").distinct().withColumn("_known", F.lit(1)), "known_songs")
     return (
         clean.join(known, "song_id", "left")
         .groupBy("user_id")

@@ -7,6 +7,7 @@ tags of a track fall on one side.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -181,7 +182,7 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10000):
+        while True:
             ap += 1.0
             term *= x / ap
             total += term
@@ -193,7 +194,7 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

@@ -112,7 +112,7 @@ GENRE_SPLIT_SQL = (
 
 def genre_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
-    return genres.class_balance(genres.label_index(records), genres.split(records), records)
+    return genres.class_balance(genres.label_index(records), records)
 
 
 GENRE_CLASS_BALANCE_SQL = (

@@ -103,7 +103,8 @@ def read_song_details_csv(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import types as T
 
     schema = T.StructType(schemas.TRACK_METADATA.fields + schemas.SONG_ATTRIBUTES.fields[1:])
-    return _read_header_csv(spark, path, schema, null_value=NULL_MARKER)
+    read = _read_header_csv(spark, path, schema, null_value=NULL_MARKER)
+    return _with_text(read, r"^\\{2,}N\z", lambda c: F.substring(c, 2, 1 << 30))
 
 
 def read_similar_lists_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -130,17 +131,25 @@ def read_genre_text(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(F.col("line_no").cast("bigint"), "line")
 
 
+def _with_text(df: DataFrame, pattern: str, change) -> DataFrame:
+    """``df`` with ``change`` applied to text that matches ``pattern``."""
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.when(F.col(c).rlike(pattern), change(F.col(c))).otherwise(F.col(c)) for c in text}) if text else df
+
+
 def write_song_details(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the catalog as a header CSV folder whose quoted text round-trips.
 
     Text keeps its commas, quotes, line breaks, padding and non-ASCII
     characters; nulls are written as ``\\N`` and empty text as ``""``.
+    Text that reads like the null marker gets one more backslash.
 
     The default mode refuses to overwrite an existing output; pass
     ``mode="overwrite"`` to replace it.
     """
     (
-        df.write.mode(mode)
+        _with_text(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c))
+        .write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -29,7 +29,15 @@ def _tagged(stream: DataFrame, side: str) -> DataFrame:
     null for the other side."""
     meta = F.struct(*_META_COLS) if side == "metadata" else F.lit(None).cast(schemas.TRACK_METADATA)
     attrs = F.struct(*_ATTR_COLS) if side == "attributes" else F.lit(None).cast(schemas.SONG_ATTRIBUTES)
-    return stream.select(F.lit(side).alias("_side"), meta.alias("_meta"), attrs.alias("_attrs"))
+    source = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    return stream.select(F.lit(side).alias("_side"), meta.alias("_meta"), attrs.alias("_attrs"), source.alias("_source"))
+
+
+def _latest(batch: DataFrame, side: str, row: str) -> DataFrame:
+    """The last row of each track: by the time of its file, then by its place."""
+    arrived = F.struct("_source", "_place")
+    last = batch.where(F.col("_side") == side).groupBy(F.col(f"{row}.track_id")).agg(F.max_by(row, arrived).alias(row))
+    return last.select(f"{row}.*")
 
 
 def _upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -49,9 +57,9 @@ def _batch_writer(store: VersionedStore):
             attrs = spark.createDataFrame([], schemas.SONG_ATTRIBUTES)
         else:
             meta, attrs = store.read("metadata", previous), store.read("attributes", previous)
-        new_meta = batch.where(F.col("_side") == "metadata").select("_meta.*").dropDuplicates(["track_id"])
-        new_attrs = batch.where(F.col("_side") == "attributes").select("_attrs.*").dropDuplicates(["track_id"])
-        meta, attrs = _upsert(meta, new_meta), _upsert(attrs, new_attrs)
+        placed = batch.withColumn("_place", F.monotonically_increasing_id())
+        meta = _upsert(meta, _latest(placed, "metadata", "_meta"))
+        attrs = _upsert(attrs, _latest(placed, "attributes", "_attrs"))
         store.commit(batch_id, {
             "metadata": meta,
             "attributes": attrs,

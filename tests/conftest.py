@@ -1,26 +1,13 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
-
-The tables folder comes from the TEST_DATA_DIR environment variable, which
-names the folder that holds sf0.001, sf0.01 and sf0.1.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from sonora.plans import listening, recommend, similarity
 from sonora.plans.tables import ListeningTables
 

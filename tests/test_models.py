@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from sonora.operators import content, tags
 from sonora.operators.collaborative import CollaborativeModel, fit_collaborative, recommend_songs
 from sonora.plans import classification, recommend

@@ -203,7 +203,7 @@ def test_song_details_csv_round_trip(spark, scratch):
 
 
 def test_views_answer_sql_like_the_jobs(spark):
-    from conftest import tables_dir
+    from table_folders import tables_dir
     from sonora.plans import listening
     from sonora.plans.tables import register_views
 
@@ -216,7 +216,7 @@ def test_views_answer_sql_like_the_jobs(spark):
 
 
 def test_point_lookup_and_scores_frame(spark):
-    from conftest import tables_dir
+    from table_folders import tables_dir
     from sonora.plans.tables import ListeningTables
 
     details = ListeningTables(spark, tables_dir("sf0.001")).song_details
@@ -247,7 +247,7 @@ def test_rank_within_groups_spreads_a_hot_group(spark):
 
 
 def test_delimited_exports_round_trip(spark, scratch):
-    from conftest import tables_dir
+    from table_folders import tables_dir
     from sonora.plans.tables import ListeningTables
     from sonora.sources import tables as sources
 
@@ -298,7 +298,7 @@ def test_recommend_from_sources_equals_merge_then_rank(spark, golden):
 def test_quarantines_match_brute_force(spark):
     import re
 
-    from conftest import data_root
+    from table_folders import data_root
     from sonora.operators import genres, plays
     from sonora.plans.tables import ListeningTables
 
@@ -324,7 +324,7 @@ def test_quarantines_match_brute_force(spark):
 
 
 def test_tag_track_counts_match_brute_force(spark):
-    from conftest import data_root
+    from table_folders import data_root
     from sonora.operators import tags
 
     # Tags made up for the test: padding, case, tabs, no-break spaces, empty.

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_folders import tables_dir
 from oracle import rows_of, spark_rows
 from sonora.plans.tables import ListeningTables
 from sonora.streaming import catalog_upsert, play_totals
