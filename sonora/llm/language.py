@@ -17,7 +17,7 @@ from sonora.llm.words import map_texts
 
 #: n-grams of one to three characters; this many make a profile.
 PROFILE_SIZE = 400
-#: Documents of each language that its profile is made of, the first by a hash of the id.
+#: About so many documents of each language make its profile, chosen by a hash.
 TRAINING_DOCS = 1000
 UNKNOWN = "und"
 
@@ -53,13 +53,13 @@ def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def language_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``lang``, ``gram`` and ``rank`` (from 0) of each language's profile."""
-    by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), F.xxhash64(text_col))
-    sample = (
-        labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"), F.row_number().over(by_hash).alias("n"))
-        .filter(F.col("n") <= TRAINING_DOCS)
-        .select("lang", "text")
+    texts = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(id_col, text_col).alias("hash")
     )
+    # One row for each language, so the table is small whatever the number of documents.
+    counts = F.broadcast(texts.groupBy("lang").agg(F.count("*").alias("docs")))
+    chosen = F.pmod("hash", F.lit(1_000_000)) * F.col("docs") < TRAINING_DOCS * 1_000_000
+    sample = texts.join(counts, "lang").filter(chosen).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
