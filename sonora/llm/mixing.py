@@ -24,7 +24,7 @@ MIX_SHARE, MAX_PASSES = 1.5, 2
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 #: Words of a source laid end to end in one task.
-LANE_WORDS = 4_000_000
+LANE_WORDS = 500_000
 SEED = 42
 #: Strides of the permutations: primes, so one of them has no common factor with the number of blocks.
 _STRIDES = (1_000_003, 1_000_033)
