@@ -9,6 +9,7 @@ plan, so the work stays distributed at any size.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +50,20 @@ def with_global_row_number(df: DataFrame, order: list[Column | str], name: str,
     )
 
 
-def build_dictionary(keys: DataFrame, key: str, id_col: str) -> DataFrame:
+def build_dictionary(keys: DataFrame, key: str, id_col: str, order_by: str | None = None) -> DataFrame:
     """Dense ids 1..n for the distinct non-null values of ``key``, in ascending
-    binary string order."""
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    return with_global_row_number(distinct, [F.col(key)], id_col).withColumn(
-        id_col, F.col(id_col).cast("int")
-    )
+    binary string order.
+
+    With ``order_by``, a column of ``keys`` such as a time or a line number,
+    ids follow the order in which the values were first seen.
+    """
+    known = keys.where(F.col(key).isNotNull())
+    if order_by:
+        distinct = known.groupBy(key).agg(F.min(order_by).alias("_first_seen"))
+        order = [F.col("_first_seen"), F.col(key)]
+    else:
+        distinct, order = known.select(key).distinct(), [F.col(key)]
+    return with_global_row_number(distinct, order, id_col).select(key, F.col(id_col).cast("int").alias(id_col))
 
 
 def encode_ids(df: DataFrame, key: str, dictionary: DataFrame, id_col: str) -> DataFrame:
@@ -95,6 +103,25 @@ def extend_dictionary(existing: DataFrame, keys: DataFrame, key: str, id_col: st
     return existing.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
+def grow_stored_dictionary(path: str, keys: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Append the keys that the Parquet dictionary at ``path`` lacks, and
+    return the whole dictionary.
+
+    Stored ids never change, and a second run with the same keys adds nothing.
+    A missing dictionary is created. One job at a time may grow a dictionary.
+    """
+    spark, schema = keys.sparkSession, f"`{key}` string, `{id_col}` int"
+    try:
+        existing = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        existing = spark.createDataFrame([], schema)
+    added = extend_dictionary(existing, keys, key, id_col).where("is_new").drop("is_new")
+    added.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], name: str = "rank", as_type: str = "int") -> DataFrame:
     """Position 1..n of each row within its group under a total order, for
     groups of any size.

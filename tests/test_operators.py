@@ -162,6 +162,21 @@ def test_dictionary_encode_decode_round_trip(spark):
     assert [r["k"] for r in unknown.collect()] == ["-1"]
 
 
+def test_dictionary_in_order_of_first_sight(spark):
+    keys = spark.createDataFrame([("b", 2), ("a", 5), ("c", 1), ("a", 3), (None, 0), ("b", 9)], "k string, line int")
+    assert rows(indexing.build_dictionary(keys, "k", "id", order_by="line"), "k", "id") == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_stored_dictionary_grows_once(spark, scratch):
+    path = f"{scratch}/stored-dictionary"
+    frame = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k string")
+    first = indexing.grow_stored_dictionary(path, frame("b", "d", None, "b"), "k", "id")
+    assert rows(first, "k", "id") == [("b", 1), ("d", 2)]
+    for _ in range(2):
+        grown = indexing.grow_stored_dictionary(path, frame("a", "d", "c"), "k", "id")
+        assert rows(grown, "k", "id") == [("a", 3), ("b", 1), ("c", 4), ("d", 2)]
+
+
 def test_extend_dictionary_keeps_ids_and_is_idempotent(spark):
     existing = spark.createDataFrame([("m", 1), ("x", 2)], "k string, id int")
     keys = spark.createDataFrame([("a",), ("m",), ("z",), ("a",)], "k string")
