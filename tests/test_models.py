@@ -21,6 +21,15 @@ def small(spark):
     return ListeningTables(spark, tables_dir("sf0.001"))
 
 
+def test_songs_tied_at_the_cut_are_ordered_by_id(spark):
+    plays = [("listener", f"song {i:03}", 1) for i in range(150)]
+    cm = fit_collaborative(spark.createDataFrame(plays, "user_id string, song_id string, play_count int"))
+    asked = spark.createDataFrame([("listener",)], "user_id string")
+    for users in (None, asked):
+        got = [r["song_id"] for r in recommend_songs(cm, users, k=10).orderBy("rank").collect()]
+        assert got == [f"song {i:03}" for i in range(10)]
+
+
 def test_collaborative_top_songs_are_exact_dot_products(spark, small, scratch):
     cm = fit_collaborative(small.clean_plays)
     cm.save(f"{scratch}/model")
