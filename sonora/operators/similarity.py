@@ -203,9 +203,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("_nlabel"))
         )
-        stepped = labels.join(from_neighbours, "node", "left").select(
+        # Written first, so that both sides of the next join come straight from
+        # a shuffle and adaptive execution can split a label of very many nodes.
+        stepped = materialize(labels.join(from_neighbours, "node", "left").select(
             "node", F.least("label", F.coalesce("_nlabel", "label")).alias("label")
-        )
+        ))
         jumped = stepped.alias("n").join(
             stepped.select(F.col("node").alias("_l"), F.col("label").alias("_ll")),
             F.col("n.label") == F.col("_l"),
@@ -218,7 +220,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "label").select(
         F.col("node").alias("track_id"),
         F.col("label").alias("component_id"),
