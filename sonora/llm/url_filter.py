@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from sonora.session import materialize
+
 #: (host, path, verdict): applies to the host and all its subdomains, below the path.
 LISTED_RULES = (
     ("net", "/", "block"),
@@ -108,7 +110,9 @@ def judge_urls(
     )
     host, path = F.col("host"), F.col("path")
     judged = judged.withColumns({"listed": listed_rule(host, path, rules), "tokens": url_tokens(host, path)})
-    blocked = _containing(judged.select("tokens").distinct(), mined).withColumn("mined", F.lit(True))
+    # Written first, so that both sides of the join come straight from a shuffle
+    # and a set of tokens that very many URLs share can be split over tasks.
+    blocked = materialize(_containing(judged.select("tokens").distinct(), mined).withColumn("mined", F.lit(True)), "blocked")
     return judged.join(blocked, "tokens", "left").select(
         "row",
         "host",
