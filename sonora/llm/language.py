@@ -7,8 +7,9 @@ frequent n-grams are out of place; the nearest profile names the language.
 
 from __future__ import annotations
 
-import numpy as np
 from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
@@ -21,7 +22,7 @@ PROFILE_SIZE = 400
 TRAINING_DOCS = 1000
 UNKNOWN = "und"
 
-_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 _SPACE = 32
 
 
@@ -32,7 +33,7 @@ def ngram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     text without letters has no n-grams.
     """
     codes = np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    letter = _LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = _LETTER[codes]
     if not letter.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     codes = np.where(letter, codes, _SPACE)

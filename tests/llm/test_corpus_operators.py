@@ -152,6 +152,8 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert found.filter("row.lang <> lang_pred").count() == 0
     odd = {r.row.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, profiles).collect()}
     assert odd[0] == odd[1] == odd[2] == ("und", 0.0) and len(odd) == docs.select("doc_id").distinct().count()
+    pictures = spark.createDataFrame([(1, "\U0001f600 \U0001f680 12")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify_languages(pictures, profiles).collect()] == ["und"]
     assert language.identify_languages(empty, language.language_profiles(empty)).count() == 0
 
 
