@@ -14,11 +14,16 @@ from sonora.sources import tables
 
 
 class ListeningTables:
-    """Lazily read tables of one folder; every frame is a lazy plan."""
+    """Lazily read tables of one folder; every frame is a lazy plan.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    Jobs that read the clean plays many times set ``reuse_plays``: the clean
+    plays are then aggregated and written once, and read from there.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, reuse_plays: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.reuse_plays = reuse_plays
 
     def read(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.tables_dir, name)
@@ -53,7 +58,8 @@ class ListeningTables:
 
     @cached_property
     def clean_plays(self) -> DataFrame:
-        return plays.clean_plays(self.plays)
+        clean = plays.clean_plays(self.plays)
+        return materialize(clean, "clean_plays") if self.reuse_plays else clean
 
     @cached_property
     def song_details(self) -> DataFrame:

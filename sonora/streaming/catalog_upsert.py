@@ -5,7 +5,8 @@ Both are read as one unioned stream tagged by side. Each micro-batch upserts
 its rows by track id into the stored metadata side and attribute side (the
 batch's row replaces the stored one), and the maintained song-details table is
 the inner join of the two sides: a track appears once both of its rows have
-arrived, with the latest values of each.
+arrived, with the latest values of each. Only buckets with tracks of the batch
+are read and written.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from sonora.plans.shared_sql import SONG_DETAILS_CTE
 from sonora.session import scratch_path
 from sonora.sources import schemas
 from sonora.sources.tables import stream_source
-from sonora.streaming.store import VersionedStore
+from sonora.streaming.store import BucketedStore
 
 _META_COLS = schemas.METADATA_COLUMNS
 _ATTR_COLS = ["track_id"] + schemas.ATTRIBUTE_COLUMNS
@@ -45,26 +46,19 @@ def _upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return current.join(incoming.select("track_id"), "track_id", "left_anti").unionByName(incoming)
 
 
-def _batch_writer(store: VersionedStore):
-    spark = store.spark
-
+def _batch_writer(store: BucketedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
-        previous = store.latest(before=batch_id)
-        if previous is None:
-            meta = spark.createDataFrame([], schemas.TRACK_METADATA)
-            attrs = spark.createDataFrame([], schemas.SONG_ATTRIBUTES)
-        else:
-            meta, attrs = store.read("metadata", previous), store.read("attributes", previous)
+        tracks = batch.select(F.coalesce("_meta.track_id", "_attrs.track_id").alias("track_id"))
+        buckets = store.touched(tracks, "track_id")
+        meta = store.read("metadata", schemas.TRACK_METADATA, buckets)
+        attrs = store.read("attributes", schemas.SONG_ATTRIBUTES, buckets)
         placed = batch.withColumn("_place", F.monotonically_increasing_id())
         meta = _upsert(meta, _latest(placed, "metadata", "_meta"))
         attrs = _upsert(attrs, _latest(placed, "attributes", "_attrs"))
-        store.commit(batch_id, {
-            "metadata": meta,
-            "attributes": attrs,
-            "song_details": build_song_details(meta, attrs),
-        })
+        tables = {"metadata": meta, "attributes": attrs, "song_details": build_song_details(meta, attrs)}
+        store.replace(batch_id, {name: (rows, "track_id", buckets) for name, rows in tables.items()})
 
     return write
 
@@ -82,7 +76,7 @@ def run_catalog_upsert(
     attrs = _tagged(reader(schemas.SONG_ATTRIBUTES).parquet(attributes_source), "attributes")
     query = (
         meta.unionByName(attrs)
-        .writeStream.foreachBatch(_batch_writer(VersionedStore(spark, state_root)))
+        .writeStream.foreachBatch(_batch_writer(BucketedStore(spark, state_root)))
         .option("checkpointLocation", f"{state_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -91,11 +85,8 @@ def run_catalog_upsert(
 
 
 def read_song_details(spark: SparkSession, state_root: str) -> DataFrame:
-    details = VersionedStore(spark, state_root).read_latest("song_details")
-    if details is None:
-        empty_meta = spark.createDataFrame([], schemas.TRACK_METADATA)
-        return build_song_details(empty_meta, spark.createDataFrame([], schemas.SONG_ATTRIBUTES))
-    return details
+    sides = [spark.createDataFrame([], s) for s in (schemas.TRACK_METADATA, schemas.SONG_ATTRIBUTES)]
+    return BucketedStore(spark, state_root).read("song_details", build_song_details(*sides).schema)
 
 
 def catalog_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

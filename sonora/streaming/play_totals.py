@@ -4,8 +4,9 @@ Each micro-batch keeps its usable rows, reduces them to the largest count per
 (listener, song), and merges them into the stored trusted counts: a new pair
 adds a listener and its count, a pair whose count grows adds the difference,
 and an exact or smaller repeat adds nothing. The per-song deltas are then
-added to the stored totals. Both tables are committed together per batch (see
-:class:`~sonora.streaming.store.VersionedStore`), and the stream's checkpoint
+added to the stored totals. Both tables are committed together per batch, and
+only buckets with listeners or songs of the batch are read and written (see
+:class:`~sonora.streaming.store.BucketedStore`). The stream's checkpoint
 records which files each batch read, so a restart neither loses nor double
 counts rows.
 """
@@ -20,7 +21,7 @@ from sonora.plans.shared_sql import CLEAN_PLAYS_CTE
 from sonora.session import scratch_path
 from sonora.sources import schemas
 from sonora.sources.tables import stream_source
-from sonora.streaming.store import VersionedStore
+from sonora.streaming.store import BucketedStore
 
 PAIRS_SCHEMA = "user_id string, song_id string, play_count int"
 TOTALS_SCHEMA = "song_id string, listeners bigint, total_plays bigint"
@@ -53,20 +54,14 @@ def merge_play_batch(pairs: DataFrame, totals: DataFrame, batch: DataFrame) -> t
     return new_pairs, new_totals
 
 
-def _batch_writer(store: VersionedStore):
-    spark = store.spark
-
+def _batch_writer(store: BucketedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
-        previous = store.latest(before=batch_id)
-        if previous is None:
-            pairs = spark.createDataFrame([], PAIRS_SCHEMA)
-            totals = spark.createDataFrame([], TOTALS_SCHEMA)
-        else:
-            pairs, totals = store.read("pairs", previous), store.read("totals", previous)
+        by_user, by_song = store.touched(batch, "user_id"), store.touched(batch, "song_id")
+        pairs, totals = store.read("pairs", PAIRS_SCHEMA, by_user), store.read("totals", TOTALS_SCHEMA, by_song)
         new_pairs, new_totals = merge_play_batch(pairs, totals, batch)
-        store.commit(batch_id, {"pairs": new_pairs, "totals": new_totals})
+        store.replace(batch_id, {"pairs": (new_pairs, "user_id", by_user), "totals": (new_totals, "song_id", by_song)})
 
     return write
 
@@ -77,7 +72,7 @@ def run_play_totals(spark: SparkSession, source: str, state_root: str, max_files
     reader = spark.readStream.schema(schemas.PLAYS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    store = VersionedStore(spark, state_root)
+    store = BucketedStore(spark, state_root)
     query = (
         reader.parquet(source)
         .writeStream.foreachBatch(_batch_writer(store))
@@ -89,8 +84,7 @@ def run_play_totals(spark: SparkSession, source: str, state_root: str, max_files
 
 
 def read_play_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    totals = VersionedStore(spark, state_root).read_latest("totals")
-    return totals if totals is not None else spark.createDataFrame([], TOTALS_SCHEMA)
+    return BucketedStore(spark, state_root).read("totals", TOTALS_SCHEMA)
 
 
 def play_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

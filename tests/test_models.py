@@ -67,7 +67,7 @@ def test_unknown_requested_listener_gets_no_rows(spark, small):
 
 def test_softmax_fit_single_label_predicts_it(spark):
     x = np.array([[1.0, 2.0, 3.0, -4.0, 100.0], [2.0, 1.0, 0.0, -8.0, 90.0]])
-    classes, b, w = content._fit_softmax(x, np.array([7, 7]), reg=0.01)
+    classes, b, w, converged = content._fit_softmax(x, np.array([7, 7]), reg=0.01)
     assert classes.tolist() == [7]
 
 
@@ -75,7 +75,7 @@ def test_softmax_fit_separates_two_classes():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 5))
     y = np.where(x[:, 0] + 0.5 * x[:, 1] > 0, 10, 2)
-    classes, b, w = content._fit_softmax(x, y, reg=0.01)
+    classes, b, w, converged = content._fit_softmax(x, y, reg=0.01)
     pred = classes[np.argmax(x @ w.T + b, axis=1)]
     assert (pred == y).mean() > 0.95
 
@@ -217,7 +217,7 @@ def test_grouped_fit_agrees_with_spark_ml(spark):
     x = rng.normal(size=(400, 5)) * [2.0, 2.0, 3.0, 5.0, 20.0] + [5.0, 5.0, 5.0, -8.0, 120.0]
     logits = np.stack([x[:, 0] - 5, x[:, 1] - 5, (x[:, 4] - 120) / 10], axis=1)
     y = np.array([2, 6, 9])[logits.argmax(axis=1)]
-    classes, b, w = content._fit_softmax(x, y, reg=0.01)
+    classes, b, w, converged = content._fit_softmax(x, y, reg=0.01)
     ours = classes[np.argmax(x @ w.T + b, axis=1)]
 
     df = spark.createDataFrame([(float(label), [float(v) for v in row]) for label, row in zip(y, x)],
@@ -270,7 +270,7 @@ def test_content_fit_handles_listeners_split_across_batches(spark):
         assert row["examples"] == len(rows)
         x = np.array([f for _, f in rows])
         y = np.array([lab for lab, _ in rows]).astype(int)
-        classes, b, w = content._fit_softmax(x, y, 0.01)
+        classes, b, w, converged = content._fit_softmax(x, y, 0.01)
         for k, c in enumerate(classes):
             assert row[f"b_{c}"] == pytest.approx(b[k], rel=1e-9, abs=1e-9)
 

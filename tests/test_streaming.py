@@ -6,12 +6,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_folders import tables_dir
 from oracle import rows_of, spark_rows
 from sonora.plans.tables import ListeningTables
+from sonora.sources import schemas
 from sonora.streaming import catalog_upsert, play_totals
+from sonora.streaming.store import BucketedStore
 
 
 def _split_into_files(df, folder, parts):
@@ -86,3 +89,31 @@ def test_request_serving_restart_answers_each_request_once(spark, scratch):
     )
     cols = ["request_id", "user_id", "track_id", "score", "rank"]
     assert rows_of(spark_rows(got.select(cols)), cols) == rows_of(spark_rows(expected), cols)
+
+
+def test_batches_rewrite_only_their_buckets_and_replays_count_once(spark, scratch, monkeypatch):
+    """Listeners and songs are made up for the test."""
+    store = BucketedStore(spark, os.path.join(scratch, "state"), buckets=16)
+    write = play_totals._batch_writer(store)
+    first = spark.createDataFrame([(f"u{i}", f"s{i}", 1) for i in range(60)], schemas.PLAYS)
+    second = spark.createDataFrame([("u1", "s1", 5), ("new", "s1", 2)], schemas.PLAYS)
+    write(first, 0)
+    before = store.manifest()["tables"]
+
+    def lost(folder):
+        raise OSError("lost before the marker")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "mark", lost)
+        with pytest.raises(OSError):
+            write(second, 1)
+    assert store.manifest()["tables"] == before
+    write(second, 1)
+    write(second, 1)
+
+    after = store.manifest()["tables"]
+    changed = {(name, int(b)) for name in after for b, folder in after[name].items() if before[name].get(b) != folder}
+    users, songs = store.touched(second, "user_id"), store.touched(second, "song_id")
+    assert changed == {("pairs", b) for b in users} | {("totals", b) for b in songs}
+    totals = {r.song_id: (r.listeners, r.total_plays) for r in play_totals.read_play_totals(spark, store.root).collect()}
+    assert totals == {f"s{i}": (1, 1) for i in range(60)} | {"s1": (2, 7)}
