@@ -280,3 +280,12 @@ def test_hybrid_for_unknown_listeners_is_empty(spark, small):
     # Listener ids made up for the test; none of them has played anything.
     nobody = spark.createDataFrame([("not-a-listener",), ("ANOTHER ",)], "user_id string")
     assert recommend.hybrid_recommendations(small, nobody, cm).count() == 0
+
+
+def test_genre_reports_cover_the_held_out_records(spark):
+    folder = tables_dir("sf0.001")
+    held_out = classification.genre_split(spark, folder).where("not is_train").count()
+    assert classification.genre_confusion_matrix(spark, folder).groupBy().sum("rows").first()[0] == held_out
+    for job in (classification.genre_classify_large, classification.genre_predictions_as_written):
+        found = job(spark, folder).where("predicted_genre is not null")
+        assert found.count() == found.select("line_no").distinct().count() == held_out

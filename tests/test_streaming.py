@@ -117,3 +117,15 @@ def test_batches_rewrite_only_their_buckets_and_replays_count_once(spark, scratc
     assert changed == {("pairs", b) for b in users} | {("totals", b) for b in songs}
     totals = {r.song_id: (r.listeners, r.total_plays) for r in play_totals.read_play_totals(spark, store.root).collect()}
     assert totals == {f"s{i}": (1, 1) for i in range(60)} | {"s1": (2, 7)}
+
+
+def test_streamed_requests_get_ranked_lists(spark):
+    from sonora.streaming import request_serving
+
+    folder = tables_dir("sf0.001")
+    lists = request_serving.recommend_requests_stream(spark, folder).groupBy("request_id", "user_id").agg(
+        F.count("*").alias("rows"), F.max("rank").alias("last"), F.countDistinct("rank").alias("ranks")
+    ).collect()
+    asked = {(r.request_id, r.user_id) for r in ListeningTables(spark, folder).reco_requests.collect()}
+    assert lists and {(r.request_id, r.user_id) for r in lists} <= asked
+    assert all(r.rows == r.last == r.ranks <= 100 for r in lists)
