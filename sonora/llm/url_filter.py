@@ -1,8 +1,8 @@
 """URL filter: listed rules first, mined token rules for everything else.
 
-FP-growth finds combinations of URL tokens that nearly always come with a bad
-label. Rules with enough support and confidence, and without a shorter rule
-inside them, are looked up through an inverted index on their rarest token.
+FP-growth finds combinations of tokens that bad URLs share. Those that nearly
+always come with a bad label, and have no shorter rule inside them, are looked
+up through an inverted index on their rarest token.
 """
 
 from __future__ import annotations
@@ -24,11 +24,10 @@ LISTED_RULES = (
 #: A URL with one of these words is labelled bad for the mining.
 SEED_TERMS = ("adult", "bets", "casino", "pills", "spam", "ads")
 MIN_CONFIDENCE = 0.9
-#: A rule needs this share of the labelled URLs, and this many of them.
-MIN_SUPPORT, MIN_URLS = 0.0005, 4
+#: A rule needs this many bad URLs, however many URLs are labelled.
+MIN_URLS = 4
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_BAD = "label=bad"
 
 
 def url_host(url: Column) -> Column:
@@ -61,30 +60,54 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     rarest token of each.
 
     ``labelled`` has ``tokens`` (array of distinct words) and ``bad``
-    (boolean). Its size does not bound the number of rules, MIN_SUPPORT does.
+    (boolean). A rule's tokens are in MIN_URLS bad URLs or more, and the share
+    MIN_CONFIDENCE of all labelled URLs with these tokens is bad. Tokens that
+    are rules by themselves take no part in the search for combinations, which
+    only bad URLs enter; good URLs are counted for the combinations found.
     """
-    rows = labelled.agg(F.count("*")).first()[0]
-    items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(_BAD)))).otherwise(F.col("tokens"))
-    support = min(1.0, max(MIN_SUPPORT, MIN_URLS / max(rows, 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(labelled.select(items.alias("items")))
-    rules = model.associationRules.filter(F.col("consequent")[0] == _BAD).select(F.array_sort("antecedent").alias("tokens"))
-    seen = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    indexed = (
-        rules.select("tokens", F.explode("tokens").alias("token"))
-        .join(seen, "token")
-        .groupBy("tokens")
-        .agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
+    sets = materialize(labelled.groupBy("tokens").agg(F.count_if(~F.col("bad")).alias("good"), F.count_if("bad").alias("bad")), "labelled")
+    marks = F.col("bad") / (F.col("bad") + F.col("good")) >= MIN_CONFIDENCE
+    counted = sets.select(F.explode("tokens").alias("token"), "good", "bad").groupBy("token").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    counted = materialize(counted.filter(F.col("bad") >= MIN_URLS).withColumn("alone", marks), "tokens")
+    single = counted.filter("alone").select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
+
+    shared = (
+        sets.filter("bad > 0")
+        .select("tokens", "bad", F.explode("tokens").alias("token"))
+        .join(counted.filter("not alone").select("token"), "token")
+        .groupBy("tokens", "bad")
+        .agg(F.collect_list("token").alias("items"))
     )
-    return indexed.join(_containing(indexed.select("tokens"), indexed, proper=True), "tokens", "left_anti")
+    shared = materialize(shared.select("items", F.explode(F.sequence(F.lit(1), "bad"))).select("items"), "shared")
+    # Half a URL less, as the share is multiplied out again and rounded up.
+    support = min(1.0, (MIN_URLS - 0.5) / max(shared.count(), 1))
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(shared).freqItemsets.filter(F.size("items") > 1)
+    combined = (
+        found.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("bad"), F.explode("items").alias("token"))
+        .join(counted.select("token", (F.col("good") + F.col("bad")).alias("seen")), "token")
+        .groupBy("tokens", "bad")
+        .agg(F.min_by("token", F.struct("seen", "token")).alias("anchor"))
+    )
+    combined = materialize(combined.filter(F.col("bad") >= MIN_URLS), "combined")
+    good = _holding(sets.filter("good > 0").select("tokens", "good"), combined).groupBy(F.col("rule_tokens").alias("tokens")).agg(F.sum("good").alias("good"))
+    combined = combined.join(good, "tokens", "left").fillna(0, ["good"]).filter(marks).select("tokens", "anchor")
+    combined = materialize(combined, "rules")
+    return single.unionByName(combined.join(_containing(combined.select("tokens"), combined, proper=True), "tokens", "left_anti"))
+
+
+def _holding(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``sets``, each with every rule (``rule_tokens``) of which its
+    ``tokens`` hold all tokens."""
+    index = rules.select(F.col("anchor").alias("token"), F.col("tokens").alias("rule_tokens"))
+    return sets.withColumn("token", F.explode("tokens")).join(index, "token").filter(F.size(F.array_except("rule_tokens", "tokens")) == 0).drop("token")
 
 
 def _containing(sets: DataFrame, rules: DataFrame, proper: bool = False) -> DataFrame:
     """The ``tokens`` of ``sets`` that hold all tokens of some rule."""
-    index = rules.select(F.col("anchor").alias("token"), F.col("tokens").alias("rule_tokens"))
-    holds = F.size(F.array_except("rule_tokens", "tokens")) == 0
+    held = _holding(sets.select("tokens"), rules)
     if proper:
-        holds &= F.size("rule_tokens") < F.size("tokens")
-    return sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token").filter(holds).select("tokens").distinct()
+        held = held.filter(F.size("rule_tokens") < F.size("tokens"))
+    return held.select("tokens").distinct()
 
 
 def judge_urls(

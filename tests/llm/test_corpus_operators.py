@@ -113,6 +113,15 @@ def test_listed_rules_and_mined_rules(spark):
     assert out == [("example.net/en/", "allow"), ("net/", "block"), (None, "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), (None, "allow"), (None, "allow"), (None, "block"), (None, "allow")]
 
 
+def test_few_bad_urls_make_a_rule_among_very_many(spark):
+    hosts = [("good.org", False, 20_000), ("spoilt.org", True, 4), ("rare.org", True, 3), ("red-fox.org", True, 9), ("red.org", False, 50), ("fox.org", False, 50)]
+    hosts += [("old-owl.org", True, 8), ("old-owl.org", False, 1), ("old.org", False, 9), ("owl.org", False, 9)]
+    labelled = spark.createDataFrame([(f"http://{host}/{i}", bad) for host, bad, n in hosts for i in range(n)], "url string, bad boolean")
+    pages = spark.createDataFrame([(f"http://{host}/x",) for host in sorted({h for h, _, _ in hosts})], "url string")
+    out = url_filter.judge_urls(pages, labelled, rules=())
+    assert {r.host for r in out.filter("verdict = 'block'").collect()} == {"spoilt.org", "red-fox.org"}
+
+
 def test_mix_meets_targets_and_limits(spark, docs, empty):
     sized = mixing.number_and_size(docs, ["source"])
     targets = {r.source: r for r in mixing.source_targets(sized).collect()}
