@@ -1,4 +1,4 @@
-"""Document fingerprints: weighted SimHash, and a search by permuted blocks.
+"""Document fingerprints: weighted SimHash, and a search by pairs of blocks.
 
 Every word of a text votes with its hash: for a set bit with its weight, for a
 clear bit against it. The fingerprint has the bits with a majority. Texts that
@@ -7,7 +7,7 @@ share most of their longer words have fingerprints that differ in few bits.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -17,8 +17,9 @@ BITS = 128
 #: Words of more than SHORT characters count LONG_WEIGHT times a short one, as
 #: short words are much the same in every text of a language.
 SHORT, LONG_WEIGHT = 4, 15
-#: Bits in which fingerprints found by the search may differ.
-RADIUS = 3
+#: Bits in which fingerprints found by the search may differ. Of copies with 2 %
+#: of their words replaced, 94 % differ in at most so many (texts of 100 to 2,000 words).
+RADIUS = 12
 #: Words whose votes fit four to a signed long, 16 bits each.
 _CHUNK = 2048
 #: Rows of ids put in order together.
@@ -76,26 +77,32 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> Da
     """Pairs of distinct fingerprints within ``radius`` bits: the columns
     ``high``, ``low`` of ``queries`` and ``near_high``, ``near_low`` of ``prints``.
 
-    Fingerprints are cut into more blocks than ``radius``, and entered in one
-    table for each block with this block as the key. Whatever differs in at
-    most ``radius`` bits agrees in some block; matches are verified in full.
+    Fingerprints are cut into at least ``radius`` + 2 blocks, and entered in one
+    table for each pair of blocks with both blocks as the key. Whatever differs
+    in at most ``radius`` bits agrees in two blocks; matches are verified in
+    full, and taken from the table of the first two blocks that agree.
     """
-    blocks = 1 << radius.bit_length()
-    width = BITS // blocks
-    assert radius < blocks and width <= 64
+    per_half = radius // 2 + 1 + radius % 2
+    edges = [i * 64 // per_half for i in range(per_half + 1)]
+    assert per_half <= 64
+
+    def blocks(high: Column, low: Column) -> list[Column]:
+        masks = [(start, (1 << end - start) - 1 if end - start < 64 else -1) for start, end in zip(edges, edges[1:])]
+        return [F.shiftrightunsigned(half, start).bitwiseAND(F.lit(mask)) for half in (high, low) for start, mask in masks]
+
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(2 * per_half), 2)])
 
     def tables(df: DataFrame) -> DataFrame:
-        half = [F.col("high"), F.col("low")]
-        keys = []
-        for i in range(blocks):
-            at = i * width
-            block = F.shiftrightunsigned(half[at // 64], at % 64).bitwiseAND(F.lit((1 << width) - 1 if width < 64 else -1))
-            keys.append(F.struct(F.lit(i).alias("table"), block.alias("block")))
-        return df.select("high", "low").distinct().select("high", "low", F.explode(F.array(*keys)).alias("key"))
+        key = F.xxhash64("pair.i", "pair.j", F.col("blocks")[F.col("pair.i")], F.col("blocks")[F.col("pair.j")])
+        cut = df.select("high", "low").distinct().withColumn("blocks", F.array(*blocks(F.col("high"), F.col("low"))))
+        return cut.select("high", "low", "blocks", F.explode(pairs).alias("pair")).select("high", "low", "pair.j", key.alias("key"))
 
     found = tables(prints).select(F.col("high").alias("near_high"), F.col("low").alias("near_low"), "key")
-    near = (1 - likeness(F.col("high"), F.col("low"), F.col("near_high"), F.col("near_low"))) * BITS <= radius
-    return tables(queries).join(found, "key").filter(near).drop("key").distinct()
+    high, low, near_high, near_low = map(F.col, ("high", "low", "near_high", "near_low"))
+    near = (1 - likeness(high, low, near_high, near_low)) * BITS <= radius
+    differ = blocks(high.bitwiseXOR(near_high), low.bitwiseXOR(near_low))
+    agree_before = sum(F.when((bits == 0) & (F.col("j") > i), 1).otherwise(0) for i, bits in enumerate(differ))
+    return tables(queries).join(found, "key").filter(near & (agree_before == 1)).drop("key", "j").distinct()
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

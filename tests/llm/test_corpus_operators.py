@@ -209,3 +209,30 @@ def test_block_tables_find_every_near_fingerprint(spark):
     prints = spark.createDataFrame([(signed(x >> 64), signed(x & (1 << 64) - 1)) for x in rows], "high long, low long")
     wanted = sum((a ^ b).bit_count() <= fingerprints.RADIUS for a in rows for b in rows)
     assert fingerprints.find_near(prints, prints).count() == wanted
+
+
+@pytest.mark.parametrize("radius", [0, 1, 7, fingerprints.RADIUS])
+def test_pairs_of_blocks_find_every_near_fingerprint(spark, radius):
+    rng = random.Random(6)
+    base = [rng.getrandbits(128) for _ in range(60)]
+    rows = sorted({*base, *(b ^ sum(1 << i for i in rng.sample(range(128), rng.randint(0, radius + 2))) for b in base)})
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    prints = spark.createDataFrame([(signed(x >> 64), signed(x & (1 << 64) - 1)) for x in rows], "high long, low long")
+    assert fingerprints.find_near(prints, prints, radius).count() == sum((a ^ b).bit_count() <= radius for a in rows for b in rows)
+
+
+def test_lightly_edited_copies_are_near(spark):
+    """Words are as uneven in frequency as in prose; 2 % of them are replaced."""
+    rng = random.Random(7)
+    vocabulary = [f"{rng.choice('abcdefgh')}{i}" * rng.randint(1, 3) for i in range(5000)]
+    words = lambda n: rng.choices(vocabulary, [1 / (i + 1) for i in range(5000)], k=n)
+    texts = [words(300) for _ in range(100)]
+    edited = [list(t) for t in texts]
+    for t in edited:
+        for i, w in zip(rng.sample(range(300), 6), words(6)):
+            t[i] = w
+    prints = [fingerprints.fingerprint_texts(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(ts)], "id long, text string"), ["id"]) for ts in (texts, edited)]
+    high, low = F.col("high"), F.col("low")
+    own = prints[0].join(prints[1].select("id", high.alias("near_high"), low.alias("near_low")), "id")
+    found = fingerprints.find_near(prints[1], prints[0])
+    assert own.join(found, ["high", "low", "near_high", "near_low"]).count() >= 80
