@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from sonora.llm.words import hash_ranges, map_texts, split_words, steps
+from sonora.session import materialize
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Common words kept for each language.
 COMMON_WORDS = 40
-#: A word is counted where it makes up this share of a batch's words of the
-#: language, so a reference count is low by at most this share.
+#: The search for common words counts a word where it makes up this share of a
+#: batch's words of the language, so its count is low by at most this share.
 COUNTED_SHARE = 1 / 2000
 #: Limits of the distances, and the lengths from which they are judged.
 MAX_CLASS_DISTANCE, MIN_CLASS_CHARS = 0.25, 400
@@ -123,12 +124,29 @@ def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str =
     ``word``), item, n and total.
 
     All documents with a language that pass the base rules are counted. Tasks
-    count their own batches first, so each batch sends one row per class and
-    frequent word, whatever its number of documents.
+    count their own batches first: a first pass finds the words that may be
+    among the most common, a second counts these in every document.
     """
     counted = docs.filter(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text")
     )
+    counts = materialize(_count_items(counted), "frequent-words").filter("kind = 'word'")
+    words, totals = counts.filter("item != ''"), counts.filter("item = ''").select("lang", F.col("n").alias("total"))
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
+    last = words.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy("lang").agg(F.min("n").alias("least"))
+    possible = words.join(last, "lang").join(totals, "lang").filter(F.col("n") + COUNTED_SHARE * F.col("total") >= F.col("least"))
+    wanted: dict[str, list[bytes]] = {}
+    for r in possible.select("lang", "item").collect():
+        wanted.setdefault(r.lang, []).append(r.item.encode())
+    by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
+    return _count_items(counted, wanted).withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS + 1).drop("place")
+
+
+def _count_items(counted: DataFrame, wanted: dict[str, list[bytes]] | None = None) -> DataFrame:
+    """Number ``n`` of each ``lang``, ``kind`` and ``item``: characters by
+    class, all words (item ``""``), and the ``wanted`` words of each language.
+    Without ``wanted``, words are counted in the batches where they are frequent."""
+    known = {lang: _hash_words(words) for lang, words in (wanted or {}).items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +161,7 @@ def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str =
                     rows += [(lang, "class", c, int(k)) for c, k in zip(CLASSES, classes[good].sum(0)) if k]
                     where = np.flatnonzero(good[words.text])
                     _, first, n = np.unique(hashes[where], return_index=True, return_counts=True)
-                    often = n >= COUNTED_SHARE * len(where)
+                    often = n >= COUNTED_SHARE * len(where) if wanted is None else np.isin(hashes[where[first]], known.get(lang, []))
                     for i, k in zip(where[first[often]], n[often]):
                         word = words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace")
                         rows.append((lang, "word", word, int(k)))
@@ -152,13 +170,12 @@ def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str =
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "kind", "item", "n"])
 
-    counts = (
-        counted.mapInArrow(run, "lang string, kind string, item string, n long")
-        .groupBy("lang", "kind", "item")
-        .agg(F.sum("n").alias("n"))
-    )
-    by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    return counts.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS + 1).drop("place")
+    return counted.mapInArrow(run, "lang string, kind string, item string, n long").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+
+
+def _hash_words(words: list[bytes]) -> np.ndarray:
+    starts = np.cumsum([0, *(len(w) for w in words)])
+    return hash_ranges(np.frombuffer(b"".join(words) + b" " * 8, np.uint8), starts[:-1], starts[1:])
 
 
 class _Reference:
@@ -168,10 +185,7 @@ class _Reference:
         classes = {r.item: r.n for r in rows if r.kind == "class"}
         words = {r.item: r.n for r in rows if r.kind == "word"}
         total = words.pop("", 0)
-        names = [w.encode() for w in words]
-        starts = np.cumsum([0, *(len(w) for w in names)])
-        data = np.frombuffer(b"".join(names) + b" " * 8, np.uint8)
-        hashes = hash_ranges(data, starts[:-1], starts[1:])
+        hashes = _hash_words([w.encode() for w in words])
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         counts = np.array([*words.values()], float)[order]

@@ -73,6 +73,16 @@ def test_quality_counts_and_verdicts(docs, empty):
     assert quality.judge_quality(empty, quality.language_references(empty)).count() == 0
 
 
+def test_reference_counts_cover_all_documents(spark):
+    """"rare" is frequent in one document only, but counts in both."""
+    common = [f"w{i}" for i in range(30)]
+    mixed = lambda n, rare: " ".join(random.Random(n).sample(common * n + ["rare"] * rare, 30 * n + rare))
+    texts = [mixed(200, 2), mixed(10, 90)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    counts = {r.item: r.n for r in quality.language_references(docs).filter("kind = 'word'").collect()}
+    assert counts == {"": 6392, "rare": 92} | dict.fromkeys(common, 210)
+
+
 def test_distance_bounds():
     rows = np.array([[1, 1, 0], [0, 0, 5], [0, 0, 0]])
     assert quality.js_distance(rows, np.array([2.0, 2.0, 0.0])).tolist() == [0.0, 1.0, 1.0]
