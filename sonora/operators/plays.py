@@ -124,8 +124,8 @@ def activity_histogram(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners(plays: DataFrame, lg_config_k: int = 14, salts: int = 16) -> DataFrame:
-    """Estimated distinct listeners per song over usable rows.
+def listener_sketches(plays: DataFrame, lg_config_k: int = 14, salts: int = 16) -> DataFrame:
+    """A mergeable sketch of each song's distinct listeners over usable rows.
 
     Uses DataSketches HLL sketches: small songs stay in the sketch's exact
     coupon-list mode, large ones use 2^lg_config_k registers (relative
@@ -133,23 +133,35 @@ def approx_listeners(plays: DataFrame, lg_config_k: int = 14, salts: int = 16) -
     first sketched per (song, hash of listener mod ``salts``), which splits
     a hot song over several groups before the shuffle, and the partial
     sketches are then unioned per song. No exact distinct is shuffled.
-
-    The estimate is read from the union of the song's sketch with itself,
-    which makes the sketch estimate from its register values alone rather
-    than from its insertion history, so the result depends only on the set of
-    listeners: not on row order, partitioning or repeated rows.
     """
     salt = (F.abs(F.xxhash64("user_id")) % F.lit(salts)).cast("int")
     partial = (
         plays.where(usable() & F.col("user_id").isNotNull())
         .groupBy("song_id", salt.alias("_salt"))
-        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_sketch"))
-    )
-    merged = partial.groupBy("song_id").agg(F.hll_union_agg("_sketch").alias("_sketch"))
-    return merged.select(
-        "song_id",
-        F.hll_sketch_estimate(F.hll_union("_sketch", "_sketch")).cast("bigint").alias("approx_listeners"),
+        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
     )
+    return merge_sketches(partial)
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per song from any number of them."""
+    return sketches.groupBy("song_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def sketched_listeners(sketch: str = "sketch"):
+    """The number of distinct listeners that a sketch stands for.
+
+    The estimate is read from the union of the sketch with itself, which makes
+    it depend on the register values alone rather than on the insertion
+    history: not on row order, partitioning or repeated rows.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).cast("bigint")
+
+
+def approx_listeners(plays: DataFrame, lg_config_k: int = 14, salts: int = 16) -> DataFrame:
+    """Estimated distinct listeners per song over usable rows."""
+    sketches = listener_sketches(plays, lg_config_k, salts)
+    return sketches.select("song_id", sketched_listeners().alias("approx_listeners"))
 
 
 def approx_top_songs(plays: DataFrame, k: int = 100, lg_config_k: int = 14) -> DataFrame:

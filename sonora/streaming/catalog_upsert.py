@@ -1,12 +1,10 @@
 """Keep the song-details table current as catalog rows arrive.
 
 Metadata rows and attribute rows arrive on two streams in any interleaving.
-Both are read as one unioned stream tagged by side. Each micro-batch upserts
-its rows by track id into the stored metadata side and attribute side (the
-batch's row replaces the stored one), and the maintained song-details table is
-the inner join of the two sides: a track appears once both of its rows have
-arrived, with the latest values of each. Only buckets with tracks of the batch
-are read and written.
+Both are read as one unioned stream tagged by side. Each micro-batch stores its
+latest metadata row and attribute row of each track. The song-details table is
+built on reading: the inner join of the latest stored rows of both sides, so a
+track appears once both of its rows have arrived.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from sonora.plans.shared_sql import SONG_DETAILS_CTE
 from sonora.session import scratch_path
 from sonora.sources import schemas
 from sonora.sources.tables import stream_source
-from sonora.streaming.store import BucketedStore
+from sonora.streaming.store import read_batches, write_batch
 
 _META_COLS = schemas.METADATA_COLUMNS
 _ATTR_COLS = ["track_id"] + schemas.ATTRIBUTE_COLUMNS
@@ -41,24 +39,11 @@ def _latest(batch: DataFrame, side: str, row: str) -> DataFrame:
     return last.select(f"{row}.*")
 
 
-def _upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of ``incoming`` replace rows of ``current`` with the same track."""
-    return current.join(incoming.select("track_id"), "track_id", "left_anti").unionByName(incoming)
-
-
-def _batch_writer(store: BucketedStore):
+def _batch_writer(state_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        tracks = batch.select(F.coalesce("_meta.track_id", "_attrs.track_id").alias("track_id"))
-        buckets = store.touched(tracks, "track_id")
-        meta = store.read("metadata", schemas.TRACK_METADATA, buckets)
-        attrs = store.read("attributes", schemas.SONG_ATTRIBUTES, buckets)
         placed = batch.withColumn("_place", F.monotonically_increasing_id())
-        meta = _upsert(meta, _latest(placed, "metadata", "_meta"))
-        attrs = _upsert(attrs, _latest(placed, "attributes", "_attrs"))
-        tables = {"metadata": meta, "attributes": attrs, "song_details": build_song_details(meta, attrs)}
-        store.replace(batch_id, {name: (rows, "track_id", buckets) for name, rows in tables.items()})
+        write_batch(_latest(placed, "metadata", "_meta"), f"{state_root}/metadata", batch_id)
+        write_batch(_latest(placed, "attributes", "_attrs"), f"{state_root}/attributes", batch_id)
 
     return write
 
@@ -76,7 +61,7 @@ def run_catalog_upsert(
     attrs = _tagged(reader(schemas.SONG_ATTRIBUTES).parquet(attributes_source), "attributes")
     query = (
         meta.unionByName(attrs)
-        .writeStream.foreachBatch(_batch_writer(BucketedStore(spark, state_root)))
+        .writeStream.foreachBatch(_batch_writer(state_root))
         .option("checkpointLocation", f"{state_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -85,8 +70,12 @@ def run_catalog_upsert(
 
 
 def read_song_details(spark: SparkSession, state_root: str) -> DataFrame:
-    sides = [spark.createDataFrame([], s) for s in (schemas.TRACK_METADATA, schemas.SONG_ATTRIBUTES)]
-    return BucketedStore(spark, state_root).read("song_details", build_song_details(*sides).schema)
+    def latest(side: str, schema) -> DataFrame:
+        rows = read_batches(spark, f"{state_root}/{side}", schema)
+        last = rows.groupBy("track_id").agg(F.max_by(F.struct(*schema.names), "batch").alias("_row"))
+        return last.select("_row.*")
+
+    return build_song_details(latest("metadata", schemas.TRACK_METADATA), latest("attributes", schemas.SONG_ATTRIBUTES))
 
 
 def catalog_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

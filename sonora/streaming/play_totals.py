@@ -1,81 +1,34 @@
 """Per-song listener and play totals maintained from a stream of play rows.
 
-Each micro-batch keeps its usable rows, reduces them to the largest count per
-(listener, song), and merges them into the stored trusted counts: a new pair
-adds a listener and its count, a pair whose count grows adds the difference,
-and an exact or smaller repeat adds nothing. The per-song deltas are then
-added to the stored totals. Both tables are committed together per batch, and
-only buckets with listeners or songs of the batch are read and written (see
-:class:`~sonora.streaming.store.BucketedStore`). The stream's checkpoint
-records which files each batch read, so a restart neither loses nor double
-counts rows.
+Each micro-batch keeps its usable rows and stores the largest count of each
+(listener, song). The totals are built from these stored counts on reading:
+the largest count of a pair over all batches is its trusted count, so an exact
+or smaller repeat adds nothing and a larger one replaces what was known.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sonora.operators.plays import usable
+from sonora.operators.plays import clean_plays, song_totals
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE
 from sonora.session import scratch_path
 from sonora.sources import schemas
 from sonora.sources.tables import stream_source
-from sonora.streaming.store import BucketedStore
+from sonora.streaming.store import read_batches, write_batch
 
 PAIRS_SCHEMA = "user_id string, song_id string, play_count int"
-TOTALS_SCHEMA = "song_id string, listeners bigint, total_plays bigint"
-
-
-def merge_play_batch(pairs: DataFrame, totals: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (pairs, totals) after merging one batch of raw play rows."""
-    incoming = (
-        batch.where(usable() & F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-        .groupBy("user_id", "song_id")
-        .agg(F.max("play_count").cast("int").alias("_new"))
-    )
-    known = pairs.withColumnRenamed("play_count", "_old")
-    changed = (
-        incoming.join(known, ["user_id", "song_id"], "left")
-        .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-    )
-    delta = changed.groupBy("song_id").agg(
-        F.count_if(F.col("_old").isNull()).alias("_dl"),
-        F.sum(F.col("_new") - F.coalesce(F.col("_old"), F.lit(0))).alias("_dp"),
-    )
-    new_pairs = pairs.join(changed.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti").unionByName(
-        changed.select("user_id", "song_id", F.col("_new").alias("play_count"))
-    )
-    new_totals = totals.join(delta, "song_id", "full").select(
-        "song_id",
-        (F.coalesce("listeners", F.lit(0)) + F.coalesce("_dl", F.lit(0))).cast("bigint").alias("listeners"),
-        (F.coalesce("total_plays", F.lit(0)) + F.coalesce("_dp", F.lit(0))).cast("bigint").alias("total_plays"),
-    )
-    return new_pairs, new_totals
-
-
-def _batch_writer(store: BucketedStore):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        by_user, by_song = store.touched(batch, "user_id"), store.touched(batch, "song_id")
-        pairs, totals = store.read("pairs", PAIRS_SCHEMA, by_user), store.read("totals", TOTALS_SCHEMA, by_song)
-        new_pairs, new_totals = merge_play_batch(pairs, totals, batch)
-        store.replace(batch_id, {"pairs": (new_pairs, "user_id", by_user), "totals": (new_totals, "song_id", by_song)})
-
-    return write
 
 
 def run_play_totals(spark: SparkSession, source: str, state_root: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume every play file under ``source`` available now, updating the
-    totals stored under ``state_root`` (stream checkpoint included)."""
+    """Consume every play file under ``source`` available now, adding to
+    the counts stored under ``state_root`` (stream checkpoint included)."""
     reader = spark.readStream.schema(schemas.PLAYS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    store = BucketedStore(spark, state_root)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(_batch_writer(store))
+        .writeStream.foreachBatch(lambda rows, batch_id: write_batch(clean_plays(rows), f"{state_root}/pairs", batch_id))
         .option("checkpointLocation", f"{state_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -84,7 +37,7 @@ def run_play_totals(spark: SparkSession, source: str, state_root: str, max_files
 
 
 def read_play_totals(spark: SparkSession, state_root: str) -> DataFrame:
-    return BucketedStore(spark, state_root).read("totals", TOTALS_SCHEMA)
+    return song_totals(clean_plays(read_batches(spark, f"{state_root}/pairs", PAIRS_SCHEMA)))
 
 
 def play_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from table_folders import tables_dir
 from oracle import rows_of, spark_rows
+from sonora.operators.plays import listener_sketches
 from sonora.plans.tables import ListeningTables
 from sonora.sources import schemas
-from sonora.streaming import catalog_upsert, play_totals
-from sonora.streaming.store import BucketedStore
+from sonora.streaming import catalog_upsert, play_totals, song_sketches
+from sonora.streaming.store import write_batch
 
 
 def _split_into_files(df, folder, parts):
@@ -91,34 +91,35 @@ def test_request_serving_restart_answers_each_request_once(spark, scratch):
     assert rows_of(spark_rows(got.select(cols)), cols) == rows_of(spark_rows(expected), cols)
 
 
-def test_batches_rewrite_only_their_buckets_and_replays_count_once(spark, scratch, monkeypatch):
+def test_replayed_batches_count_once(spark, scratch):
     """Listeners and songs are made up for the test."""
-    store = BucketedStore(spark, os.path.join(scratch, "state"), buckets=16)
-    write = play_totals._batch_writer(store)
+    pairs = os.path.join(scratch, "pairs")
     first = spark.createDataFrame([(f"u{i}", f"s{i}", 1) for i in range(60)], schemas.PLAYS)
     second = spark.createDataFrame([("u1", "s1", 5), ("new", "s1", 2)], schemas.PLAYS)
-    write(first, 0)
-    before = store.manifest()["tables"]
-
-    def lost(folder):
-        raise OSError("lost before the marker")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(store, "mark", lost)
-        with pytest.raises(OSError):
-            write(second, 1)
-    assert store.manifest()["tables"] == before
-    write(second, 1)
-    write(second, 1)
-
-    after = store.manifest()["tables"]
-    changed = {(name, int(b)) for name in after for b, folder in after[name].items() if before[name].get(b) != folder}
-    users, songs = store.touched(second, "user_id"), store.touched(second, "song_id")
-    assert changed == {("pairs", b) for b in users} | {("totals", b) for b in songs}
-    totals = {r.song_id: (r.listeners, r.total_plays) for r in play_totals.read_play_totals(spark, store.root).collect()}
+    assert play_totals.read_play_totals(spark, scratch).count() == 0
+    for batch_id, rows in [(0, first), (1, first), (1, second), (1, second)]:  # the first try of batch 1 was lost
+        write_batch(rows, pairs, batch_id)
+    totals = {r.song_id: (r.listeners, r.total_plays) for r in play_totals.read_play_totals(spark, scratch).collect()}
     assert totals == {f"s{i}": (1, 1) for i in range(60)} | {"s1": (2, 7)}
 
 
+def test_song_sketches_merge_later_deliveries(spark, scratch):
+    t = ListeningTables(spark, tables_dir("sf0.001"))
+    files = _split_into_files(t.plays, os.path.join(scratch, "parts"), 3)
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    _link(files[:2], source)
+    song_sketches.run_song_sketches(spark, source, state, max_files_per_trigger=1)
+    _link(files[2:], source)
+    song_sketches.run_song_sketches(spark, source, state)
+    found = {r.song_id: r.approx_listeners for r in song_sketches.read_song_sketches(spark, state).collect()}
+    write_batch(listener_sketches(t.plays), os.path.join(state, "sketches"), 99)  # everything again
+    again = {r.song_id: r.approx_listeners for r in song_sketches.read_song_sketches(spark, state).collect()}
+    exact = {r.song_id: r.n for r in t.plays.where("play_count >= 1").groupBy("song_id").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert found == again and found.keys() == exact.keys()
+    off = [abs(found[s] - n) / n for s, n in exact.items()]
+    assert max(off) <= 0.15 and sum(o <= 0.05 for o in off) >= 0.98 * len(off)
+
+
 def test_streamed_requests_get_ranked_lists(spark):
     from sonora.streaming import request_serving
 
