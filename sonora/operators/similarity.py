@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonora.functions.expressions import decimal_or_null, scaled_confidence
-from sonora.operators.indexing import rank_within_groups
+from sonora.operators.indexing import rank_within_groups, with_global_row_number
+from sonora.operators.ranking import top_k_per_group
 from sonora.session import materialize
 
 
@@ -84,11 +85,13 @@ def scale_and_rank(weights: DataFrame) -> DataFrame:
     """Scale each listener's weights to 0-10 (best = 10) and rank them by
     score descending, then track id.
 
-    The listener's best weight is a partial aggregate joined back by
-    listener, and the rank comes from :func:`rank_within_groups`, so a
-    listener with a very large neighbourhood is spread over many tasks.
+    The listener's best weight is joined back by listener. Both sides are
+    written first, so they come straight from a shuffle and adaptive execution
+    can split a listener with a very large neighbourhood over many tasks. The
+    rank comes from :func:`rank_within_groups`, which splits it as well.
     """
-    top = weights.groupBy("user_id").agg(F.max("weight").alias("_top"))
+    weights = materialize(weights, "weights")
+    top = materialize(weights.groupBy("user_id").agg(F.max("weight").alias("_top")), "best_weights")
     scored = weights.join(top, "user_id").withColumn("score", scaled_confidence("weight", "_top"))
     ranked = rank_within_groups(scored, "user_id", [F.desc("score"), F.asc("track_id")])
     return ranked.select("user_id", "track_id", "weight", "score", "rank")
@@ -124,6 +127,66 @@ def seed_contributions(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+#: Songs of one listener paired in one task; a longer list is cut into parts.
+LISTED_TOGETHER = 1000
+
+
+def songs_by_shared_listeners(clean: DataFrame, k: int = 100, listed_together: int = LISTED_TOGETHER) -> DataFrame:
+    """For each song the ``k`` songs that share most of its audience:
+    ``song_id, rank, similar_song_id, common_listeners, similarity``.
+
+    Similarity is the number of listeners of both songs divided by that of
+    either; ties by song id. Songs travel as integers together with their
+    number of listeners. Each listener's list gives the pairs of its songs,
+    which are counted within the task before anything is shuffled, so a song
+    that everyone plays costs one count per pair and task, not one row per
+    listener. The list of a very active listener is cut into parts by a hash
+    of the song, and each pair of parts is a join key of its own: all pairs
+    count, and no task meets the whole list.
+    """
+    listeners = clean.groupBy("song_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    numbered = with_global_row_number(listeners, ["song_id"], "song")
+    songs = materialize(numbered.select("song_id", F.struct(F.col("song").cast("int").alias("song"), "n").alias("song")), "songs")
+    active = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("_songs")).where(F.col("_songs") > listed_together)
+    active = materialize(active.select("user_id", F.ceil(F.col("_songs") / listed_together).alias("_parts")), "active_listeners")
+    part = F.pmod(F.xxhash64("song_id"), F.coalesce("_parts", F.lit(1))).cast("int")
+    lists = materialize(
+        clean.join(songs, "song_id").join(active, "user_id", "left")
+        .groupBy("user_id", part.alias("part")).agg(F.collect_list("song").alias("songs")),
+        "song_lists",
+    )
+    within = (
+        lists.select("songs", F.explode("songs").alias("a")).select("a", F.explode("songs").alias("b"))
+        .where(F.col("a.song") < F.col("b.song"))
+    )
+    # Parts of one listener's list meet in pairs, the lower part on the left.
+    parts = lists.join(active, "user_id")
+    other = F.explode(F.sequence(F.lit(0), F.col("_parts").cast("int") - 1))
+    lower = parts.select("user_id", F.col("part").alias("low"), other.alias("high"), F.col("songs").alias("low_songs"))
+    upper = parts.select("user_id", other.alias("low"), F.col("part").alias("high"), F.col("songs").alias("high_songs"))
+    across = (
+        lower.where("low < high").join(upper.where("low < high"), ["user_id", "low", "high"])
+        .select("high_songs", F.explode("low_songs").alias("a")).select("a", F.explode("high_songs").alias("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    )
+    counted = within.union(across).groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_listeners"))
+    both_ways = counted.select(
+        "common_listeners", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    )
+    either = F.col("a.n") + F.col("b.n") - F.col("common_listeners")
+    scored = both_ways.select(
+        F.col("a.song").alias("song"), F.col("b.song").alias("similar"), "common_listeners",
+        (F.col("common_listeners") / either).alias("similarity"),
+    )
+    # Numbers of songs follow their ids, so they break ties alike.
+    top = top_k_per_group(scored, "song", [F.desc("similarity"), F.asc("similar")], k)
+    names = songs.select("song_id", F.col("song.song").alias("song"))
+    similar_names = names.select(F.col("song_id").alias("similar_song_id"), F.col("song").alias("similar"))
+    return top.join(names, "song").join(similar_names, "similar").select(
+        "song_id", "rank", "similar_song_id", "common_listeners", "similarity"
+    )
+
+
 def strongest_edges(edges: DataFrame) -> DataFrame:
     """``s(x, y)``: the largest non-null similarity of x's edges to y."""
     return (
