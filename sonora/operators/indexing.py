@@ -10,7 +10,7 @@ plan, so the work stays distributed at any size.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonora.session import materialize
@@ -82,44 +82,59 @@ def decode_ids(df: DataFrame, id_col: str, dictionary: DataFrame, key: str, unkn
     )
 
 
-def extend_dictionary(existing: DataFrame, keys: DataFrame, key: str, id_col: str) -> DataFrame:
+def extend_dictionary(existing: DataFrame, keys: DataFrame, key: str, id_col: str, order_by: str | None = None) -> DataFrame:
     """Append keys not yet in ``existing`` without renumbering existing ones.
 
     New keys get ``max(existing id) + 1, + 2, ...`` in ascending binary order
-    of the key. The result carries ``is_new``; feeding it back as
-    ``existing`` adds nothing.
+    of the key, or, with ``order_by``, in the order in which they were first
+    seen. The result carries ``is_new``; feeding it back as ``existing`` adds
+    nothing.
     """
     existing = existing.select(key, F.col(id_col).cast("int").alias(id_col))
+    first_seen = F.min(order_by) if order_by else F.lit(0)
     fresh = (
-        keys.select(key).where(F.col(key).isNotNull()).distinct()
+        keys.where(F.col(key).isNotNull()).groupBy(key).agg(first_seen.alias("_first_seen"))
         .join(existing.select(key), key, "left_anti")
     )
     base = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).scalar()
     added = (
-        with_global_row_number(fresh, [F.col(key)], "_pos")
+        with_global_row_number(fresh, [F.col("_first_seen"), F.col(key)], "_pos")
         .select(key, (base + F.col("_pos")).cast("int").alias(id_col))
         .withColumn("is_new", F.lit(True))
     )
     return existing.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
-def grow_stored_dictionary(path: str, keys: DataFrame, key: str, id_col: str) -> DataFrame:
+def read_stored_dictionary(spark: SparkSession, path: str, key: str, id_col: str) -> DataFrame:
+    """The dictionary kept at ``path``, with the ``load`` (0, 1, ...) that
+    brought each key; empty if there is none yet."""
+    schema = f"`{key}` string, `{id_col}` int, load int"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def grow_stored_dictionary(
+    path: str, keys: DataFrame, key: str, id_col: str, order_by: str | None = None, load: int | None = None
+) -> DataFrame:
     """Append the keys that the Parquet dictionary at ``path`` lacks, and
     return the whole dictionary.
 
     Stored ids never change, and a second run with the same keys adds nothing.
-    A missing dictionary is created. One job at a time may grow a dictionary.
+    New keys are ordered as in :func:`extend_dictionary` and stored with the
+    number ``load``, by default the next one. A missing dictionary is created.
+    One job at a time may grow a dictionary.
     """
-    spark, schema = keys.sparkSession, f"`{key}` string, `{id_col}` int"
-    try:
-        existing = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        existing = spark.createDataFrame([], schema)
-    added = extend_dictionary(existing, keys, key, id_col).where("is_new").drop("is_new")
-    added.write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    existing = read_stored_dictionary(keys.sparkSession, path, key, id_col)
+    if load is None:
+        last = existing.agg(F.max("load")).first()[0]
+        load = 0 if last is None else last + 1
+    added = extend_dictionary(existing, keys, key, id_col, order_by).where("is_new").drop("is_new")
+    added.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(path)
+    return read_stored_dictionary(keys.sparkSession, path, key, id_col).drop("load")
 
 
 def rank_within_groups(df: DataFrame, group: str, order: list[Column | str], name: str = "rank", as_type: str = "int") -> DataFrame:

@@ -16,7 +16,7 @@ from sonora.operators import catalog, plays
 from sonora.operators.collaborative import ratings_matrix as encode_ratings
 from sonora.operators.collaborative import song_dictionary as build_song_dictionary
 from sonora.operators.collaborative import user_dictionary as build_user_dictionary
-from sonora.operators.indexing import rank_within_groups
+from sonora.operators.indexing import grow_stored_dictionary, rank_within_groups
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
 from sonora.session import scratch_path
@@ -286,6 +286,28 @@ FROM (SELECT DISTINCT user_id FROM clean)
 """
 
 
+def listener_registry(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The stored listener dictionary after the requests have been taken in.
+
+    It starts with the listeners of the plays. Request ids that it lacks are
+    numbered on in the order of their first request. ``path`` keeps the
+    dictionary between runs (a fresh folder by default)."""
+    t, path = ListeningTables(spark, tables_dir), path or scratch_path(spark, "listener_registry")
+    grow_stored_dictionary(path, t.clean_plays, "user_id", "user_int")
+    return grow_stored_dictionary(path, t.reco_requests, "user_id", "user_int", order_by="request_id")
+
+
+LISTENER_REGISTRY_SQL = f"""
+WITH {CLEAN_PLAYS_CTE},
+known AS (SELECT user_id, row_number() OVER (ORDER BY user_id) AS user_int FROM (SELECT DISTINCT user_id FROM clean)),
+newcomers AS (SELECT user_id, min(request_id) AS first_request FROM reco_requests
+              WHERE user_id NOT IN (SELECT user_id FROM known) GROUP BY user_id)
+SELECT user_id, CAST(user_int AS INTEGER) AS user_int FROM known
+UNION ALL
+SELECT user_id, CAST((SELECT count(*) FROM known) + row_number() OVER (ORDER BY first_request) AS INTEGER) FROM newcomers
+"""
+
+
 def song_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_song_dictionary(ListeningTables(spark, tables_dir).clean_plays)
 

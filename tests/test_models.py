@@ -289,3 +289,29 @@ def test_genre_reports_cover_the_held_out_records(spark):
     for job in (classification.genre_classify_large, classification.genre_predictions_as_written):
         found = job(spark, folder).where("predicted_genre is not null")
         assert found.count() == found.select("line_no").distinct().count() == held_out
+
+
+def test_plain_coefficients_are_the_minimum(spark):
+    """At the minimum the gradient of the penalised loss vanishes. The
+    examples are made up, on the scales of the real features."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for u in range(6):
+        for _ in range(rng.integers(2, 60)):
+            x = [rng.integers(0, 11), rng.integers(0, 11), rng.integers(0, 12), -rng.integers(1, 40), rng.uniform(0, 250)]
+            rows.append((f"u{u}", float(rng.integers(0, 1 + 2 * u)), [float(v) for v in x]))
+    fitted = {}
+    for r in content.fit_plain_coefficients(spark.createDataFrame(rows, "user_id string, label double, features array<double>")).collect():
+        fitted.setdefault(r.user_id, {})[r.label] = r.coefficients
+    for user, found in fitted.items():
+        x = np.array([f for u, _, f in rows if u == user])
+        y = np.array([int(label) for u, label, _ in rows if u == user])
+        classes = sorted(found)
+        assert classes == sorted(set(y))
+        w = np.array([found[c] for c in classes])
+        logits = x @ w.T
+        p = np.exp(logits - logits.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        gradient = (p - (y[:, None] == classes)).T @ x / len(x) + 0.01 * w
+        assert np.abs(gradient).max() < 1e-6
+        np.testing.assert_allclose(w.sum(axis=0), 0, atol=1e-8)
