@@ -16,10 +16,11 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +144,62 @@ def classify_tags(examples: DataFrame, method: str = "logistic", seed: int = 42)
     return TagRun(predictions, metrics, model)
 
 
+@dataclass
+class Tagger:
+    """A fitted tag classifier with the dictionaries that its numbers need."""
+
+    model: object
+    tags: DataFrame  # tag, tag_id
+    artists: DataFrame  # artist_id, artist_int
+
+    def save(self, path: str) -> None:
+        self.model.write().overwrite().save(f"{path}/model")
+        self.tags.write.mode("overwrite").parquet(f"{path}/tag_dictionary")
+        self.artists.write.mode("overwrite").parquet(f"{path}/artist_dictionary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tagger":
+        dictionaries = [spark.read.parquet(f"{path}/{name}_dictionary") for name in ("tag", "artist")]
+        return cls(RandomForestClassificationModel.load(f"{path}/model"), *dictionaries)
+
+    def predict(self, tracks: DataFrame) -> DataFrame:
+        """``tracks`` with ``predicted_tag``, null where an attribute that the
+        features need is missing. ``tracks`` has the audio attributes and
+        ``artist_id``; an artist unknown to the dictionary counts as number 0."""
+        numbered = tracks.join(self.artists, "artist_id", "left").fillna(0, ["artist_int"])
+        complete = numbered.where(tag_complete()).withColumn("_vector", array_to_vector(tag_vector()))
+        names = self.tags.select(F.col("tag_id").cast("double").alias("prediction"), F.col("tag").alias("predicted_tag"))
+        predicted = self.model.transform(complete).join(names, "prediction")
+        missing = tracks.where(~tag_complete()).withColumn("predicted_tag", F.lit(None).cast("string"))
+        return predicted.select(*tracks.columns, "predicted_tag").unionByName(missing)
+
+
+def fit_tagger(examples: DataFrame, tags: DataFrame, artists: DataFrame, seed: int = 42) -> Tagger:
+    """Fit a random forest on the complete training rows. It can only predict
+    tags that it has seen there."""
+    train = examples.where(F.col("is_train") & F.col("complete"))
+    classes = int(tags.agg(F.max("tag_id")).first()[0] or 0) + 1
+    label = F.col("tag_id").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes, "name": "label"}})
+    forest = RandomForestClassifier(seed=seed, labelCol="label", featuresCol="_vector")
+    return Tagger(forest.fit(train.select(array_to_vector("features").alias("_vector"), label)), tags, artists)
+
+
+def untagged_or_held_out(details: DataFrame, tags: DataFrame, train_percent: int = 90, seed: int = 42) -> DataFrame:
+    """Catalog tracks without a tag, and tagged ones kept out of training;
+    ``tagged`` tells them apart."""
+    known = tags.select("track_id").distinct().withColumn("tagged", F.lit(True))
+    marked = details.join(known, "track_id", "left").fillna(False, ["tagged"])
+    return marked.where(~F.col("tagged") | (md5_bucket("track_id", seed=seed) >= train_percent))
+
+
+def share_of_right_tags(predicted: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row: how many tagged tracks got a prediction, and the share of them
+    whose predicted tag is one of their own."""
+    own = tags.select("track_id", F.col("tag").alias("predicted_tag"), F.lit(1).alias("_own")).distinct()
+    checked = predicted.where(F.col("tagged") & F.col("predicted_tag").isNotNull()).join(own, ["track_id", "predicted_tag"], "left")
+    return checked.agg(F.count(F.lit(1)).alias("tracks"), F.avg(F.coalesce("_own", F.lit(0)).cast("double")).alias("right_tags"))
+
+
 def chi_squared(examples: DataFrame) -> DataFrame:
     """Pearson's independence test of each feature position against the tag.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sonora.functions.features import LEGACY_GENRE_FIELDS
 from sonora.operators import genres, tags
 from sonora.plans.tables import ListeningTables
-from sonora.session import scratch_path
+from sonora.session import materialize, scratch_path
 
 LOG = logging.getLogger("sonora")
 
@@ -131,7 +131,8 @@ def run_genre_job(
     """Train, save (model, label index and metrics) and evaluate the genre
     forest; the accuracy and test error are logged and, with ``model_path``,
     written beside the model."""
-    records = _records(spark, tables_dir)
+    # Parsed and written once: labels, fit, metrics and predictions all read the records.
+    records = materialize(_records(spark, tables_dir), "genre_records")
     run = genres.classify_genres(records, num_trees=num_trees, max_depth=max_depth, layout=layout)
     if model_path:
         run.model.write().overwrite().save(f"{model_path}/forest")
@@ -238,7 +239,8 @@ def tag_chi_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_tag_job(spark: SparkSession, tables_dir: str, method: str, metrics_path: str | None = None) -> tags.TagRun:
     """Train and evaluate one tag classifier; with ``metrics_path`` the
     accuracy is written there and logged."""
-    run = tags.classify_tags(_tag_examples(spark, tables_dir), method)
+    # Written once: the fit, the metrics and the predictions all read the examples.
+    run = tags.classify_tags(materialize(_tag_examples(spark, tables_dir), "tag_examples"), method)
     if metrics_path:
         run.metrics.write.mode("overwrite").parquet(metrics_path)
         LOG.info("tag classifier %s: accuracy %.4f", method, spark.read.parquet(metrics_path).first()["accuracy"])
@@ -259,3 +261,22 @@ def tag_classify_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_classify_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_tag_job(spark, tables_dir, "bayes", scratch_path(spark, "tag_bayes_metrics")).predictions
+
+
+def tag_untagged_tracks(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predict a tag for every catalog track that has none, and for the tagged
+    tracks kept out of training, on which the classifier is checked.
+
+    The model is saved with its dictionaries and the share of right tags under
+    ``model_path`` (a fresh folder by default) and applied as read from there.
+    """
+    t, path = ListeningTables(spark, tables_dir), model_path or scratch_path(spark, "tagger")
+    examples = materialize(_tag_examples(spark, tables_dir), "tag_examples")
+    tags.fit_tagger(examples, tags.tag_dictionary(t.track_tags), tags.artist_dictionary(t.track_metadata)).save(path)
+    tracks = tags.untagged_or_held_out(t.song_details, t.track_tags)
+    predicted = tags.Tagger.load(spark, path).predict(tracks).select("track_id", "tagged", "predicted_tag")
+    predicted = materialize(predicted, "predicted_tags")
+    tags.share_of_right_tags(predicted, t.track_tags).write.mode("overwrite").parquet(f"{path}/metrics")
+    found = spark.read.parquet(f"{path}/metrics").first()
+    LOG.info("tagger: %s of %d tagged tracks right", found["right_tags"], found["tracks"])
+    return predicted

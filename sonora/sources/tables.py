@@ -71,8 +71,9 @@ def read_plays_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_track_tags_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless tab-separated ``track, tag`` pairs."""
-    return spark.read.csv(path, sep="\t", header=False, schema=schemas.TRACK_TAGS, quote="")
+    """Headerless tab-separated ``track, tag`` pairs; an empty tag is text."""
+    pairs = spark.read.csv(path, sep="\t", header=False, schema=schemas.TRACK_TAGS, quote="")
+    return pairs.fillna("", ["tag"])
 
 
 # Null marker of the catalog CSV. Empty text is written as a quoted empty
