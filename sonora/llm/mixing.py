@@ -26,8 +26,9 @@ SHARD_BLOCKS = 4096
 #: Words of a source laid end to end in one task.
 LANE_WORDS = 500_000
 SEED = 42
-#: Strides of the permutations: primes, so one of them has no common factor with the number of blocks.
-_STRIDES = (1_000_003, 1_000_033)
+_SHARDS_TOGETHER = 1024  # numbers made in one row
+#: Strides of the permutations: primes, so that most of them have no common factor with the number of blocks.
+_STRIDES = (1_000_003, 1_299_709, 1_618_033, 2_750_159, 3_497_861, 7_368_787)
 
 
 def _share(*key: Column | str) -> Column:
@@ -59,11 +60,12 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
 
 def _place_in_blocks(sized: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first word of each document in its lane of the source, and the
-    number of blocks and the first block of each lane."""
+    number of blocks and the first block of each lane. Lane and order follow
+    from the documents alone, not from how their files were read."""
     lanes = F.ceil(F.col("source_size") / LANE_WORDS)
     placed = sized.filter(F.col("size") > 0).alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    placed = placed.select("row", "place", "size", F.pmod(F.xxhash64(F.lit(SEED), "row"), lanes).alias("lane"))
-    in_lane = Window.partitionBy("place", "lane").orderBy(F.xxhash64("row", F.lit(SEED)), "row")
+    placed = placed.select("row", "key", "place", "size", F.pmod("key", lanes).alias("lane"))
+    in_lane = Window.partitionBy("place", "lane").orderBy(F.xxhash64("key", F.lit(SEED)), "key", "row")
     placed = materialize(placed.withColumn("at", F.sum("size").over(in_lane) - F.col("size")), "placed")
     blocks = placed.groupBy("place", "lane").agg(F.ceil(F.sum("size") / BLOCK_WORDS).alias("blocks"))
     before = Window.partitionBy("place").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +89,8 @@ def _draw_slots(sources: DataFrame) -> DataFrame:
     expected = size * F.col("wanted") / total
     by_shard = Window.partitionBy("shard")
     counts = (
-        sources.select("place", "blocks", "wanted", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+        sources.select("place", "blocks", "wanted", F.explode(F.sequence(F.lit(0), F.lit(shards - 1), F.lit(_SHARDS_TOGETHER))).alias("from"))
+        .select("*", F.explode(F.sequence("from", F.least(F.col("from") + _SHARDS_TOGETHER, F.lit(shards)) - 1)).alias("shard"))
         .withColumns({"whole": F.floor(expected), "part": expected - F.floor(expected)})
         .withColumn("high", F.sum("part").over(by_shard.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)))
         .withColumns({"parts": F.sum("part").over(by_shard), "left": F.round(F.sum("part").over(by_shard)).cast("int")})
@@ -105,7 +108,9 @@ def _draw_slots(sources: DataFrame) -> DataFrame:
         "place", "blocks", "shard", F.explode(F.sequence("first", F.col("first") + F.col("slots") - 1)).alias("slot")
     ).filter(F.col("slot") < MAX_PASSES * F.col("blocks"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
-    stride = F.when(F.col("blocks") % _STRIDES[0] == 0, _STRIDES[1]).otherwise(_STRIDES[0])
+    # The stride that takes neighbouring slots furthest apart; one with a common factor would skip blocks.
+    apart = [F.when(F.col("blocks") % p != 0, F.least(p % F.col("blocks"), F.col("blocks") - p % F.col("blocks"))) for p in _STRIDES]
+    stride = F.array_max(F.array(*[F.struct(a.alias("apart"), F.lit(p).cast("long").alias("stride")) for a, p in zip(apart, _STRIDES)]))["stride"]
     shift = F.pmod(F.xxhash64(F.lit(SEED), "place", turn), F.col("blocks"))
     return slot.select("place", "shard", ((F.col("slot") % F.col("blocks") * stride + shift) % F.col("blocks")).alias("block"))
 
@@ -134,11 +139,13 @@ def mix_blocks(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return slots.join(pieces, ["place", "block"])
 
 
-def number_and_size(docs: DataFrame, columns: Sequence[str], text_col: str = "text") -> DataFrame:
-    """``columns`` of ``docs`` with a unique ``row`` number and ``size``, the
-    words of the text (null: 0). Written once, so that numbers stay."""
+def number_and_size(docs: DataFrame, columns: Sequence[str], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``columns`` of ``docs`` with ``size``, the words of the text (null: 0),
+    ``key``, a hash of id and text, and a unique ``row`` number. Written once,
+    so that numbers stay."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    return materialize(docs.select(*columns, size.alias("size"), F.monotonically_increasing_id().alias("row")), "sized")
+    key = F.xxhash64(F.lit(SEED), F.col(id_col), F.col(text_col))
+    return materialize(docs.select(*columns, size.alias("size"), key.alias("key"), F.monotonically_increasing_id().alias("row")), "sized")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -151,7 +158,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFr
     """
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     numbered = number_and_size(docs, [doc, F.col("source").alias("source")])
-    sized = numbered.select("row", "source", "size")
+    sized = numbered.select("row", "key", "source", "size")
     pieces = mix_blocks(sized, source_targets(sized, weights)).groupBy("row", "start", "words").agg(F.count("*").alias("times"))
     taken = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "words", "times"))).alias("pieces"))
     copies = numbered.join(taken, "row").select(
@@ -175,7 +182,7 @@ def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     sized = number_and_size(docs, ["doc_id", "source"])
     targets = source_targets(sized)
-    taken = mix_blocks(sized.select("row", "source", "size"), targets).groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix_blocks(sized.select("row", "key", "source", "size"), targets).groupBy("row").agg(F.sum("words").alias("taken"))
     return (
         sized.alias("d")
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
