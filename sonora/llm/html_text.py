@@ -30,6 +30,8 @@ TREES, TREE_DEPTH = 8, 4
 
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style title template iframe svg math object canvas audio video select button textarea noscript datalist".split())
+#: Elements that can stand in the head of a page; anything else ends it.
+_IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 _RAW = frozenset("script style title textarea iframe noscript".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _KINDS = {
@@ -76,9 +78,13 @@ class Page:
     def _read(self, source: str) -> None:
         open_nodes = [0]
         pieces: list[str] = []
-        links = hidden = at = 0
+        links = hidden = hidden_from = at = 0
+        in_head = False
 
         def text(piece: str) -> None:
+            nonlocal hidden, in_head
+            if in_head and piece and not piece.isspace():
+                hidden, in_head = 0, False
             if piece and not hidden:
                 pieces.append(piece)
                 if links:
@@ -92,11 +98,14 @@ class Page:
                 pieces.clear()
 
         def close(names: Sequence[str], within: frozenset) -> None:
+            nonlocal hidden
             for i in range(len(open_nodes) - 1, 0, -1):
                 tag = self.tag[open_nodes[i]]
                 if tag in names:
                     end_block()
                     del open_nodes[i:]
+                    if len(open_nodes) < hidden_from:  # a hidden element left open ends with its block
+                        hidden = 0
                     return
                 if tag in within:
                     return
@@ -107,6 +116,8 @@ class Page:
             if not (name := m[2]):
                 continue
             name = name.lower()
+            if in_head and (name == "head" if m[1] else name not in _IN_HEAD):
+                hidden, in_head = int(bool(m[1])), False
             if name in HIDDEN:
                 if m[1]:
                     hidden = max(hidden - 1, 0)
@@ -114,7 +125,9 @@ class Page:
                     end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
                     at = end.end() if end else len(source)
                 elif not m[3].endswith("/"):
+                    hidden_from = hidden_from if hidden else len(open_nodes)
                     hidden += 1
+                    in_head = in_head or name == "head"
             elif name == "a":
                 links = 0 if m[1] else 1
             elif name == "br":
