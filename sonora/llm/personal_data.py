@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,12 +24,15 @@ from sonora.llm.crf import ChainModel, fit_chain_model, word_features
 from sonora.llm.words import map_texts, split_words
 
 KINDS = ("email", "ip", "card", "phone")
+#: Searched from left to right. An address is found from its @, and a number
+#: only from its first digit, so that very long words take linear time.
 PATTERNS = {
-    "email": re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(rb"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(rb"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(rb"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_LOCAL_PART = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 LABELS = ("none", *(f"{part} {kind}" for kind in KINDS for part in ("first", "more")))
 
 _ADDRESS = re.compile(rb"[^\s@]+@[^\s@]+\.[^\s@]+")
@@ -37,6 +41,19 @@ _MARKS = np.isin(np.arange(256), list(b"0123456789@"))
 _LOOSE = np.isin(np.arange(256), list(b"().+-"))
 
 
+def matches(kind: str, run: bytes) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of a kind that do not overlap, as ranges of ``run``."""
+    last = 0
+    for m in PATTERNS[kind].finditer(run):
+        start = m.start()
+        if kind == "email":
+            start = last + len(run[last:start].rstrip(_LOCAL_PART))
+            if start == m.start():
+                continue
+        last = m.end()
+        yield start, last
+
+
 def valid(kind: str, found: bytes) -> bool:
     """The number checks that a match has to pass."""
     digits = [d - 48 for d in found if 48 <= d <= 57]
@@ -125,9 +142,9 @@ def find_spans(texts: list[bytes], model: ChainModel | None) -> tuple[list[list]
         for place, kind in enumerate(KINDS):
             if kind == "email" and b"@" not in run or kind == "phone" and b"+" not in run:
                 continue
-            for m in PATTERNS[kind].finditer(run):
-                if valid(kind, m[0]):
-                    base[text].append((start + m.start(), place, start + m.end()))
+            for a, b in matches(kind, run):
+                if valid(kind, run[a:b]):
+                    base[text].append((start + a, place, start + b))
         if model is not None:
             at = [(int(a) - shift, int(b) - shift) for a, b in zip(words.start[first : last + 1], words.end[first : last + 1])]
             near = [first - 1 if first and words.text[first - 1] == text else None, last + 1 if last + 1 < len(words.text) and words.text[last + 1] == text else None]
