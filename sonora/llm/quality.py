@@ -17,16 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from sonora.llm.words import hash_ranges, map_texts, split_words, steps
-from sonora.session import materialize
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Common words kept for each language.
 COMMON_WORDS = 40
-#: The search for common words counts a word where it makes up this share of a
-#: batch's words of the language, so its count is low by at most this share.
-COUNTED_SHARE = 1 / 2000
 #: Limits of the distances, and the lengths from which they are judged.
 MAX_CLASS_DISTANCE, MIN_CLASS_CHARS = 0.25, 400
 MAX_WORD_DISTANCE, MIN_WORD_WORDS = 0.38, 60
@@ -123,54 +119,54 @@ def language_references(docs: DataFrame, lang_col: str = "lang", text_col: str =
     """Reference histograms of each language: lang, kind (``class`` or
     ``word``), item, n and total.
 
-    All documents with a language that pass the base rules are counted. Tasks
-    count their own batches first: a first pass finds the words that may be
-    among the most common, a second counts these in every document.
+    All documents with a language that pass the base rules are counted, and
+    every word in them. Equal words are merged within each task before they
+    are shuffled; only the most common ones are kept.
     """
     counted = docs.filter(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text")
     )
-    counts = materialize(_count_items(counted), "frequent-words").filter("kind = 'word'")
-    words, totals = counts.filter("item != ''"), counts.filter("item = ''").select("lang", F.col("n").alias("total"))
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "item")
-    last = words.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS).groupBy("lang").agg(F.min("n").alias("least"))
-    possible = words.join(last, "lang").join(totals, "lang").filter(F.col("n") + COUNTED_SHARE * F.col("total") >= F.col("least"))
-    wanted: dict[str, list[bytes]] = {}
-    for r in possible.select("lang", "item").collect():
-        wanted.setdefault(r.lang, []).append(r.item.encode())
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    return _count_items(counted, wanted).withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= COMMON_WORDS + 1).drop("place")
+    ranked = _count_items(counted).withColumn("place", F.row_number().over(by_count))
+    return ranked.filter(F.col("place") <= COMMON_WORDS + 1).drop("place")
 
 
-def _count_items(counted: DataFrame, wanted: dict[str, list[bytes]] | None = None) -> DataFrame:
+def _count_items(counted: DataFrame) -> DataFrame:
     """Number ``n`` of each ``lang``, ``kind`` and ``item``: characters by
-    class, all words (item ``""``), and the ``wanted`` words of each language.
-    Without ``wanted``, words are counted in the batches where they are frequent."""
-    known = {lang: _hash_words(words) for lang, words in (wanted or {}).items()}
+    class, each word, and all words (item ``""``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
             texts = [t or b"" for t in batch.column(1).to_pylist()]
-            rows = []
             for part in steps(texts):
                 words, hashes, classes, base, failed = _base_counts(texts[part])
                 own = langs[part]
                 for lang in sorted(set(own[~failed])):
                     good = (own == lang) & ~failed
-                    rows += [(lang, "class", c, int(k)) for c, k in zip(CLASSES, classes[good].sum(0)) if k]
                     where = np.flatnonzero(good[words.text])
                     _, first, n = np.unique(hashes[where], return_index=True, return_counts=True)
-                    often = n >= COUNTED_SHARE * len(where) if wanted is None else np.isin(hashes[where[first]], known.get(lang, []))
-                    for i, k in zip(where[first[often]], n[often]):
-                        word = words.data[words.start[i] : words.end[i]].tobytes().decode("utf-8", "replace")
-                        rows.append((lang, "word", word, int(k)))
-                    rows.append((lang, "word", "", len(where)))
-            if rows:
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["lang", "kind", "item", "n"])
-
-    return counted.mapInArrow(run, "lang string, kind string, item string, n long").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+                    yield _items(lang, "word", _cut_out(words, where[first]), n)
+                    yield _items(lang, "word", pa.array([b""]), np.array([len(where)]))
+                    yield _items(lang, "class", pa.array([c.encode() for c in CLASSES]), classes[good].sum(0))
+
+    rows = counted.mapInArrow(run, "lang string, kind string, item binary, n long").filter("n > 0")
+    rows = rows.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    return rows.withColumn("item", F.col("item").cast("string"))
+
+
+def _items(lang: str, kind: str, items: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), pa.repeat(kind, len(n)), items, pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "kind", "item", "n"])
+
+
+def _cut_out(words, which: np.ndarray) -> pa.Array:
+    """The bytes of some words as one Arrow array."""
+    size = words.end[which] - words.start[which]
+    ends = np.append(0, np.cumsum(size))
+    at = np.arange(ends[-1]) + np.repeat(words.start[which] - ends[:-1], size)
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(words.data[at])]
+    return pa.Array.from_buffers(pa.binary(), len(which), buffers)
 
 
 def _hash_words(words: list[bytes]) -> np.ndarray:
