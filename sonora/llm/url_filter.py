@@ -64,6 +64,9 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     MIN_CONFIDENCE of all labelled URLs with these tokens is bad. Tokens that
     are rules by themselves take no part in the search for combinations, which
     only bad URLs enter; good URLs are counted for the combinations found.
+    Tokens that stand in the same bad URLs are one item of the search, so a
+    long URL that comes with small changes does not give every combination of
+    its words.
     """
     sets = materialize(labelled.groupBy("tokens").agg(F.count_if(~F.col("bad")).alias("good"), F.count_if("bad").alias("bad")), "labelled")
     marks = F.col("bad") / (F.col("bad") + F.col("good")) >= MIN_CONFIDENCE
@@ -71,19 +74,29 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     counted = materialize(counted.filter(F.col("bad") >= MIN_URLS).withColumn("alone", marks), "tokens")
     single = counted.filter("alone").select(F.array("token").alias("tokens"), F.col("token").alias("anchor"))
 
-    shared = (
-        sets.filter("bad > 0")
-        .select("tokens", "bad", F.explode("tokens").alias("token"))
-        .join(counted.filter("not alone").select("token"), "token")
-        .groupBy("tokens", "bad")
-        .agg(F.collect_list("token").alias("items"))
+    shared = materialize(
+        sets.filter("bad > 0").select("tokens", "bad", F.explode("tokens").alias("token"))
+        .join(counted.filter("not alone").select("token"), "token"),
+        "shared",
     )
+    # Equal sums of hashes and equal counts: the same URLs.
+    url_hash = F.xxhash64("tokens").cast("decimal(38,0)")
+    together = shared.groupBy("token").agg(F.sum(url_hash).alias("urls"), F.count("*").alias("n"))
+    items = materialize(together.groupBy("urls", "n").agg(F.array_sort(F.collect_list("token")).alias("item")), "items")
+    of_token = items.select("item", F.explode("item").alias("token"))
+    shared = shared.join(of_token, "token").groupBy("tokens", "bad").agg(F.collect_set(F.col("item")[0]).alias("items"))
     shared = materialize(shared.select("items", F.explode(F.sequence(F.lit(1), "bad"))).select("items"), "shared")
     # Half a URL less, as the share is multiplied out again and rounded up.
     support = min(1.0, (MIN_URLS - 0.5) / max(shared.count(), 1))
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(shared).freqItemsets.filter(F.size("items") > 1)
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(shared).freqItemsets
+    found = (
+        found.select("items", F.col("freq").alias("bad"), F.explode("items").alias("first"))
+        .join(items.select(F.col("item")[0].alias("first"), "item"), "first")
+        .groupBy("items", "bad").agg(F.array_sort(F.flatten(F.collect_list("item"))).alias("tokens"))
+        .filter(F.size("tokens") > 1)
+    )
     combined = (
-        found.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("bad"), F.explode("items").alias("token"))
+        found.select("tokens", "bad", F.explode("tokens").alias("token"))
         .join(counted.select("token", (F.col("good") + F.col("bad")).alias("seen")), "token")
         .groupBy("tokens", "bad")
         .agg(F.min_by("token", F.struct("seen", "token")).alias("anchor"))
