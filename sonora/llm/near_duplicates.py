@@ -127,10 +127,14 @@ def near_duplicate_groups(
     order = F.struct(F.col("row_id").isNull().alias("last"), "row_id", "row_key")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "firsts")
     roots = component_roots(linked_fingerprints(firsts))
-    linked = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first"
+    # Both sides are written before they meet, so that a giant group can be split over tasks.
+    linked = materialize(
+        firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first"
+        ),
+        "linked",
     )
-    of_root = linked.groupBy("root").agg(F.min("first").alias("first"))
+    of_root = materialize(linked.groupBy("root").agg(F.min("first").alias("first")), "of_root")
     groups = materialize(linked.drop("first").join(of_root, "root").select("fingerprint", "first"), "groups")
     return prints.join(groups, "fingerprint").select(
         "row_id", "row_key", "fingerprint", F.col("first.row_id").alias("first_id"), F.col("first.row_key").alias("first_key")
@@ -143,14 +147,14 @@ def drop_near_duplicates(
     """The first document of each group of near-duplicates, with the columns
     of ``docs``. Of equal rows one stays."""
     groups = near_duplicate_groups(docs, shingle_words, id_col, text_col)
-    firsts = groups.select(F.col("first_key").alias("_first_key")).distinct()
-    key = F.xxhash64(id_col, text_col)
-    return (
-        docs.withColumn("_row_key", key)
-        .join(firsts, F.col("_row_key") == F.col("_first_key"), "left_semi")
-        .dropDuplicates(["_row_key"])
-        .select(*[f"`{c}`" for c in docs.columns])
+    firsts = groups.select("first_key").distinct()
+    # Two hashes tell rows apart; the struct keeps them apart from columns of the same name.
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.xxhash64(id_col, text_col).alias("key"),
+        F.xxhash64(F.lit(1), text_col, id_col).alias("check"),
     )
+    return rows.join(firsts, F.col("key") == F.col("first_key"), "left_semi").dropDuplicates(["key", "check"]).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
