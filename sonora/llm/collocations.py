@@ -1,14 +1,14 @@
 """Phrases whose words keep company, found by fingerprints of word n-grams.
 
 Word n-grams are hashed Rabin-Karp style: prefix sums of a polynomial over the
-words' hashes give the fingerprint of any n-gram by one subtraction. Counts
-are aggregated by fingerprint, each with a pointer to a text where the n-gram
-stands, so no phrase travels as text while it is counted. An n-gram can only be
-frequent if its parts are, so after each scan the frequent fingerprints are
-marked in a bit table of fixed size, and the next scan counts longer n-grams
-only where all their parts are marked. A wrong mark costs a counted row, never
-a result. In the end the texts that the pointers name are read once more, and
-frequent phrases alone are written out as words.
+words' hashes give the fingerprint of any n-gram by one subtraction. Numbers of
+fingerprints alone are shuffled first. An n-gram can only be frequent if its
+parts are, so after each scan the frequent fingerprints are marked in a bit
+table of fixed size, and the next scan looks at longer n-grams only where all
+their parts are marked. What is marked in the end is counted exactly, by
+language and with a second fingerprint, each n-gram with a pointer to a text
+where it stands. These texts are read once more, and frequent phrases alone are
+written out as words. A wrong mark costs a counted row, never a result.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ TOP = 2000
 UNKNOWN = "und"
 #: Bits of a table of frequent fingerprints: 8 MB, at any size of the corpus.
 TABLE_BITS = 26
+#: Bytes of text whose n-grams a task holds at once.
+_STEP_BYTES = 2_000_000
 
 #: Odd numbers, so that they have inverses modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -74,8 +76,9 @@ class _Grams:
 
     def starts(self, words: int) -> np.ndarray:
         """Words where an n-gram starts that lies within one piece of a text."""
-        last = len(self.start) - words + 1
-        return np.flatnonzero(self.piece[:last] == self.piece[words - 1 :]) if last > 0 else np.zeros(0, np.int64)
+        if words < 2:
+            return np.arange(len(self.start))
+        return np.flatnonzero(self.piece[: 1 - words] == self.piece[words - 1 :])
 
     def phrase(self, at: int, words: int) -> bytes:
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.start[at : at + words], self.end[at : at + words]))
@@ -109,6 +112,42 @@ def _mark(fingerprints: DataFrame, name: str, bits: int) -> Broadcast:
     return fingerprints.sparkSession.sparkContext.broadcast(table)
 
 
+def _merged(grams: _Grams, at: np.ndarray, words: int) -> tuple:
+    """The n-grams at the words ``at``, equal ones as one row with their number."""
+    fingerprint, check = grams.prints(at, words)
+    order = np.argsort(fingerprint)
+    fingerprint, check = fingerprint[order], check[order]
+    new = np.flatnonzero(np.append(len(at) > 0, (fingerprint[1:] != fingerprint[:-1]) | (check[1:] != check[:-1])))
+    count = np.diff(np.append(new, len(order)))
+    return at[order[new]], np.full(len(new), words, np.int32), fingerprint[new].view(np.int64), check[new].view(np.int64), count
+
+
+def _frequent_prints(docs: DataFrame, lengths: list[int], min_count: int, parts: Broadcast | None = None, part_words: int = 0) -> DataFrame:
+    """Fingerprints found ``min_count`` times or more among the n-grams of
+    some lengths. With ``parts``, only n-grams count whose parts of
+    ``part_words`` words are all marked there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for part in steps(texts, _STEP_BYTES):
+                grams = _Grams(texts[part])
+                if parts is not None:
+                    starts = grams.starts(part_words)
+                    good = np.zeros(len(grams.start), bool)
+                    good[starts] = _marked(parts.value, grams.prints(starts, part_words)[0])
+                for words in lengths:
+                    at = grams.starts(words)
+                    for i in range(words - part_words + 1) if parts is not None else ():
+                        at = at[good[at + i]]
+                    _, _, fingerprint, _, found = _merged(grams, at, words)
+                    yield pa.RecordBatch.from_arrays([pa.array(fingerprint), pa.array(found)], ["print", "found"])
+                del grams  # before the next ones are made
+
+    found = docs.select("text").mapInArrow(run, "print long, found long")
+    return found.groupBy("print").agg(F.sum("found").alias("a")).where(F.col("a") >= min_count)
+
+
 def _scan(docs: DataFrame, schema: str, read: Callable[[_Grams], Iterator[tuple]], pointed: Broadcast | None = None) -> DataFrame:
     """``lang``, ``pointer`` and what ``read`` finds: the words where some
     n-grams start, and further columns. With ``pointed``, only texts whose
@@ -123,45 +162,28 @@ def _scan(docs: DataFrame, schema: str, read: Callable[[_Grams], Iterator[tuple]
                     pointer, first = np.unique(rows.column(2).to_numpy(), return_index=True)
                     rows = rows.take(pa.array(first[_marked(pointed.value, pointer.view(np.uint64))]))
                 texts = rows.column(1).to_pylist()
-                for part in steps(texts):
+                for part in steps(texts, _STEP_BYTES):
                     grams = _Grams(texts[part])
                     pointers = rows.column(2).slice(part.start)
                     for at, *columns in read(grams):
                         own = [pa.repeat(lang, len(at)), pointers.take(pa.array(grams.text[at]))]
                         columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
                         yield pa.RecordBatch.from_arrays([*own, *columns], names)
+                    del grams
 
     return docs.mapInArrow(run, f"lang string, pointer long, {schema}")
 
 
-def _merged(grams: _Grams, at: np.ndarray, words: int) -> tuple:
-    """The n-grams at the words ``at``, equal ones as one row with their number."""
-    fingerprint, check = grams.prints(at, words)
-    order = np.argsort(fingerprint)
-    fingerprint, check = fingerprint[order], check[order]
-    new = np.flatnonzero(np.append(True, (fingerprint[1:] != fingerprint[:-1]) | (check[1:] != check[:-1])))
-    count = np.diff(np.append(new, len(order)))
-    return at[order[new]], np.full(len(new), words, np.int32), fingerprint[new].view(np.int64), check[new].view(np.int64), count
-
-
-def _count(docs: DataFrame, lengths: list[int], parts: Broadcast | None = None, part_words: int = 0) -> DataFrame:
-    """Number ``a`` of n-grams of some lengths, with the pointer to one text.
-    With ``parts``, only n-grams whose parts of ``part_words`` words are all
-    marked there."""
+def _count(docs: DataFrame, marks: dict[int, Broadcast]) -> DataFrame:
+    """Number ``a`` of each n-gram marked in the table of its length, with the
+    pointer to one text. The empty n-gram stands at every word, so that its
+    number is that of all words."""
 
     def read(grams: _Grams) -> Iterator[tuple]:
-        good = np.ones(len(grams.start), bool)
-        if parts is not None:
-            starts = grams.starts(part_words)
-            good[:] = False
-            good[starts] = _marked(parts.value, grams.prints(starts, part_words)[0])
-        for words in lengths:
+        yield _merged(grams, grams.starts(0), 0)
+        for words, table in marks.items():
             at = grams.starts(words)
-            if parts is not None:
-                for i in range(words - part_words + 1):
-                    at = at[good[at + i]]
-            if len(at):
-                yield _merged(grams, at, words)
+            yield _merged(grams, at[_marked(table.value, grams.prints(at, words)[0])], words)
 
     counted = _scan(docs, "words int, print long, check long, found long", read)
     return counted.groupBy(*_KEY).agg(F.sum("found").alias("a"), F.min("pointer").alias("pointer"))
@@ -193,7 +215,10 @@ def _write_out(docs: DataFrame, phrases: DataFrame, max_words: int, table_bits:
     schema = "words int, print long, check long, phrase binary, parts array<struct<skip:long,size:long,print:long,check:long>>"
     found = _scan(docs, schema, read, pointed)
     once = found.drop("pointer").dropDuplicates(_KEY).withColumn("phrase", F.col("phrase").cast("string"))
-    return phrases.join(once, _KEY)  # leaves behind what was marked by chance
+    written = materialize(phrases.join(once, _KEY), "written-phrases")  # leaves behind what was marked by chance
+    pointed.destroy()
+    marked.destroy()
+    return written
 
 
 def collocations(
@@ -215,25 +240,23 @@ def collocations(
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), text.alias("text"), F.xxhash64(text).alias("pointer"))
-    frequent = F.col("a") >= min_count
-    words = materialize(_count(docs, [1]), "words")
-    pairs = materialize(_count(docs, [2], _mark(words.where(frequent), "print", table_bits), 1).where(frequent), "pairs")
-    longer = list(range(3, max_words + 1))
-    phrases = pairs
-    if longer:
-        phrases = pairs.union(materialize(_count(docs, longer, _mark(pairs, "print", table_bits), 2).where(frequent), "phrases"))
-    written = materialize(_write_out(docs, phrases, max_words, table_bits), "written-phrases")
-
-    counts = words.where(frequent).union(phrases).select(
-        "lang", F.col("words").cast("long").alias("size"), "print", "check", F.col("a").alias("part_a")
-    )
+    marks = {1: _mark(_frequent_prints(docs, [1], min_count), "print", table_bits)}
+    marks[2] = _mark(_frequent_prints(docs, [2], min_count, marks[1], 1), "print", table_bits)
+    # Pairs rule out most longer n-grams, so that one scan does for all of them.
+    if longer := range(3, max_words + 1):
+        marks |= dict.fromkeys(longer, _mark(_frequent_prints(docs, [*longer], min_count, marks[2], 2), "print", table_bits))
+    counts = materialize(_count(docs, marks).where(F.col("a") >= min_count), "counts")
+    for table in set(marks.values()):  # the counts are written; no task needs the tables again
+        table.destroy()
+    phrases, totals = counts.where("words > 1"), counts.where("words = 0").select("lang", F.col("a").alias("n"))
+    written = _write_out(docs, phrases, max_words, table_bits)
+    counts = counts.select("lang", F.col("words").cast("long").alias("size"), "print", "check", F.col("a").alias("part_a"))
     parts = materialize(
         written.select("lang", "phrase", "words", "a", F.inline("parts")).join(counts, ["lang", "size", "print", "check"]), "parts"
     )
     contained = parts.where((F.col("size") > 1) & (100 * F.col("a") >= contained_percent * F.col("part_a"))).select(
         "lang", F.col("size").cast("int").alias("words"), "print", "check"
     ).distinct()
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     left, right = F.col("skip") == 0, F.col("skip") + F.col("size") == F.col("words")
     cut = F.when(left, F.col("size")).otherwise(F.col("skip"))
     # Products may pass 64 bits; decimals of 18 digits multiply without rounding.

@@ -110,11 +110,11 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int
     return out
 
 
-def steps(texts: Sequence[bytes]) -> Iterator[slice]:
-    """Ranges of consecutive texts of about STEP_BYTES together."""
+def steps(texts: Sequence[bytes], size: int = STEP_BYTES) -> Iterator[slice]:
+    """Ranges of consecutive texts of about ``size`` bytes together."""
     first = total = 0
     for i, text in enumerate(texts):
-        if total and total + len(text) > STEP_BYTES:
+        if total and total + len(text) > size:
             yield slice(first, i)
             first, total = i, 0
         total += len(text)
