@@ -32,7 +32,7 @@ STEP_SEQUENCES = 8
 #: Steps balanced against each other.
 STEPS_TOGETHER = 16
 #: Texts encoded together, in bytes.
-_ENCODE_BYTES = 12_000_000
+_ENCODE_BYTES = 5_000_000
 
 
 class _Piece:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Encoded words that a worker remembers; it forgets all and goes on when full.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 #: Letters whose case and composition need no context, then plain punctuation:
 #: the tokenizer splits between both and lower-cases the letters.

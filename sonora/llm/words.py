@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Texts handed to one NumPy step together; a longer text is a step of its own.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
