@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonora.operators.indexing import with_global_row_number
+from sonora.operators.similarity import connected_components
+from sonora.session import materialize
 from sonora.sources.schemas import ATTRIBUTE_COLUMNS, SONG_DETAILS_COLUMNS
 
 NEW_RELEASE_YEAR = 2009
@@ -25,6 +27,41 @@ def build_song_details(meta: DataFrame, attrs: DataFrame) -> DataFrame:
     return meta.join(attrs, "track_id").select(*SONG_DETAILS_COLUMNS)
 
 
+def duplicate_tracks(meta: DataFrame) -> DataFrame:
+    """``track_id, kept_track_id, copies`` for every track.
+
+    Tracks are duplicates when they share the song, or the artist and the title
+    (ignoring case and extra white space; a missing or blank title matches
+    none), and so are duplicates of duplicates. The smallest track id of a
+    group is kept.
+
+    Each track is linked to the first track of its song and of its title, so a
+    group of n tracks has about 2n links, and only tracks that share something
+    enter the search for connected groups.
+    """
+    spaced = F.regexp_replace("title", r"(?U)\s+", " ")
+    title = F.lower(F.regexp_replace(spaced, "^ | $", ""))
+    tracks = meta.select("track_id", "song_id", "artist_id", F.nullif(title, F.lit("")).alias("_title"))
+
+    def links(rows: DataFrame, keys: list[str]) -> DataFrame:
+        first = rows.groupBy(*keys).agg(F.min("track_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+        joined = rows.join(materialize(first, "first_tracks"), keys)
+        return joined.select("track_id", F.col("_first").alias("similar_track_id"))
+
+    titled = tracks.where(F.col("_title").isNotNull())
+    groups = connected_components(links(tracks, ["song_id"]).union(links(titled, ["artist_id", "_title"])))
+    return meta.select("track_id").join(groups, "track_id", "left").select(
+        "track_id",
+        F.coalesce("component_id", "track_id").alias("kept_track_id"),
+        F.coalesce("component_size", F.lit(1).cast("bigint")).alias("copies"),
+    )
+
+
+def without_duplicates(meta: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The metadata rows of the tracks that :func:`duplicate_tracks` keeps."""
+    return meta.join(duplicates.where(F.col("track_id") == F.col("kept_track_id")), "track_id", "left_semi")
+
+
 def song_metadata(details: DataFrame) -> DataFrame:
     return details.select(
         "track_id", "title", "song_id", "release", "artist_id", "artist_name",

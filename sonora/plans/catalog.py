@@ -14,7 +14,7 @@ from sonora.functions.features import legacy_scoring_complete, legacy_scoring_ve
 from sonora.operators import catalog, content
 from sonora.plans.shared_sql import EDGES_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
-from sonora.session import scratch_path
+from sonora.session import materialize, scratch_path
 from sonora.sources import tables as sources
 
 
@@ -35,6 +35,19 @@ def build_song_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_SONG_DETAILS_SQL = f"WITH {SONG_DETAILS_CTE} SELECT * FROM details"
 
 
+def catalog_duplicates(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Tracks that hold the same song twice, each with the track kept instead.
+
+    Writes the kept tracks' metadata to ``out_path`` (a fresh folder by
+    default), from which ``catalog.build_song_details`` makes a catalog without
+    duplicates."""
+    t = ListeningTables(spark, tables_dir)
+    duplicates = materialize(catalog.duplicate_tracks(t.track_metadata), "duplicates")
+    kept = catalog.without_duplicates(t.track_metadata, duplicates)
+    kept.write.parquet(out_path or scratch_path(spark, "distinct_metadata"))
+    return duplicates
+
+
 def new_release_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.new_releases(ListeningTables(spark, tables_dir).song_details)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonora.operators import catalog, plays
+from sonora.operators import catalog, plays, segments
 from sonora.operators.collaborative import ratings_matrix as encode_ratings
 from sonora.operators.collaborative import song_dictionary as build_song_dictionary
 from sonora.operators.collaborative import user_dictionary as build_user_dictionary
@@ -308,6 +308,17 @@ SELECT user_id, CAST((SELECT count(*) FROM known) + row_number() OVER (ORDER BY
 """
 
 
+def listener_segments(spark: SparkSession, tables_dir: str, centres_path: str | None = None) -> DataFrame:
+    """Every listener's segment, one of eight by how their music sounds.
+
+    Stores the segment centres at ``centres_path`` (a fresh folder by default);
+    ``segments.place_listeners`` puts new listeners into these segments."""
+    t = ListeningTables(spark, tables_dir)
+    placed, centres = segments.fit_segments(segments.listener_profiles(t.clean_plays, t.song_details))
+    centres.write.parquet(centres_path or scratch_path(spark, "segments"))
+    return placed
+
+
 def song_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_song_dictionary(ListeningTables(spark, tables_dir).clean_plays)
 
