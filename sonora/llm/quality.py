@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
-from sonora.llm.words import hash_ranges, map_texts, split_words, steps
+from sonora.llm.words import hash_ranges, map_texts, split_words, text_steps
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -138,9 +138,8 @@ def _count_items(counted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), object)
-            texts = [t or b"" for t in batch.column(1).to_pylist()]
-            for part in steps(texts):
-                words, hashes, classes, base, failed = _base_counts(texts[part])
+            for part, texts in text_steps(batch.column(1)):
+                words, hashes, classes, base, failed = _base_counts(texts)
                 own = langs[part]
                 for lang in sorted(set(own[~failed])):
                     good = (own == lang) & ~failed

@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Texts handed to one NumPy step together; a longer text is a step of its own.
 STEP_BYTES = 2_000_000
@@ -122,6 +123,19 @@ def steps(texts: Sequence[bytes], size: int = STEP_BYTES) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
+def text_steps(texts: pa.Array, size: int = STEP_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """Each range of rows that :func:`steps` would give, with its texts (null:
+    no bytes). Only the texts of one step are copied out of Arrow at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+        part = texts.slice(first, last - first).cast(pa.binary())
+        yield slice(first, last), [t or b"" for t in part.to_pylist()]
+        first = last
+
+
 def map_texts(
     df: DataFrame,
     compute: Callable[[list[bytes]], dict[str, np.ndarray | list | pa.Array]],
@@ -136,17 +150,17 @@ def map_texts(
     ``keep`` names the columns to carry; others are not read.
     """
     keep = df.columns if keep is None else keep
-    rows = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
-        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
-    )
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    # A text that is carried along anyway is read from there and sent only once.
+    carries = text_col in keep and df.schema[text_col].dataType == StringType()
+    rows = df.select(row) if carries else df.select(row, F.col(text_col).cast("binary").alias("text"))
+    place = keep.index(text_col) if carries else None
     names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in steps(texts):
-                found = compute(texts[part])
+            for part, texts in text_steps(batch.column(1) if place is None else batch.column(0).field(place)):
+                found = compute(texts)
                 columns = [c if isinstance(c := found[n], (pa.Array, pa.ChunkedArray)) else pa.array(c) for n in names]
                 carried = batch.column(0).slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([carried, *columns], ["row", *names])
