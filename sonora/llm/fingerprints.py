@@ -7,6 +7,7 @@ share most of their longer words have fingerprints that differ in few bits.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -116,7 +117,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``place`` orders the rows of a bucket.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    place = F.struct(F.col(id_col).isNull().alias("last"), (-F.col(id_col)).alias("id"), F.xxhash64(text).alias("hash"))
+    place = F.struct(F.col(id_col).isNull().alias("last"), F.bitwise_not(F.col(id_col)).alias("id"), F.xxhash64(text).alias("hash"))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), place.alias("place"))
     rows = rows.withColumn("bucket", _bucket(rows))
     buckets = Window.orderBy("bucket")
@@ -135,11 +136,13 @@ def _bucket(rows: DataFrame) -> Column:
     count, top, bounds = rows.agg(F.count("*"), F.max("doc_id"), percents).first()
     if not bounds:
         return F.lit(0).cast("long")
-    edges = F.array(*[F.lit(b).cast("long") for b in sorted({*bounds, top + 1})])
-    step = F.greatest(F.size(F.filter(edges, lambda b: b <= F.col("doc_id"))), F.lit(1))
+    # As doubles, which rise with the ids and have room beyond the largest one.
+    edges = F.array(*map(F.lit, sorted({*map(float, bounds), math.nextafter(float(top), math.inf)})))
+    place = F.col("doc_id").cast("double")
+    step = F.greatest(F.size(F.filter(edges, lambda b: b <= place)), F.lit(1))
     first, end = F.element_at(edges, step), F.element_at(edges, step + 1)
     parts = -(-count // (100 * _BUCKET_ROWS))
-    part = F.floor((F.col("doc_id") - first) / (end - first) * parts)
+    part = F.floor((place - first) / (end - first) * parts)
     return F.coalesce(-(step * parts + F.least(F.greatest(part, F.lit(0)), F.lit(parts - 1))), F.lit(1)).cast("long")
 
 

@@ -3,6 +3,7 @@ with omitted tags, long URLs with small changes. All of them are made up."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import time
@@ -11,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sonora.llm import html_text, mixing, near_duplicates, personal_data, quality, url_filter
+from sonora.llm import fingerprints, html_text, mixing, near_duplicates, personal_data, quality, url_filter
 
 
 def test_the_mix_does_not_depend_on_file_splits(spark, tmp_path):
@@ -84,3 +85,19 @@ def test_columns_named_like_keys_survive_deduplication(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, _row_key long, key string")
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[3]]
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 4096])
+def test_edited_texts_with_the_largest_and_smallest_ids(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(fingerprints, "_BUCKET_ROWS", bucket_rows)
+    rng = random.Random(8)
+    ids = {2**63 - 1, 2**63 - 2, -(2**63), 0, -1, *(rng.randint(0, 3000) for _ in range(300)), *(2**62 + i for i in range(20))}
+    texts = {i: "".join(rng.choices("ab é\U0001f600", k=rng.choice([0, 1, 2, 9, 40]))) for i in ids}
+    found = fingerprints.compare_edited(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    order = sorted(ids, reverse=True)
+    expected = {}
+    for i, following in zip(order, order[1:] + order[:1]):
+        half = len(texts[i]) // 2
+        edited = texts[i][: len(texts[i]) - half] + texts[following][:half]
+        expected[i] = (len(texts[i]), hashlib.sha256(edited.encode()).hexdigest())
+    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == expected and len(found) == len(ids)
