@@ -85,7 +85,11 @@ def pivot_cell(fingerprint: Column) -> Column:
 
 def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Pairs ``high`` > ``low`` of distinct fingerprints (column
-    ``fingerprint``) that differ in at most two bits."""
+    ``fingerprint``) that differ in at most two bits.
+
+    The join is always shuffled: Spark plans by the size before the cells are
+    made, 33 times less, and would send them all through the driver.
+    """
     one_step = [sign << (3 * i) for i in range(64 // BLOCK_BITS) for sign in (1, -1)]
     cells = (
         fingerprints.select("fingerprint", pivot_cell(F.col("fingerprint")).alias("own"))
@@ -95,7 +99,7 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     left = cells.withColumnRenamed("fingerprint", "low")
     right = cells.withColumnRenamed("fingerprint", "high")
     near = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= MAX_BITS
-    return left.join(right, "cell").filter((F.col("low") < F.col("high")) & near).select("high", "low").distinct()
+    return left.hint("merge").join(right, "cell").filter((F.col("low") < F.col("high")) & near).select("high", "low").distinct()
 
 
 def near_duplicate_groups(

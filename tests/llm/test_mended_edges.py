@@ -101,3 +101,14 @@ def test_edited_texts_with_the_largest_and_smallest_ids(spark, monkeypatch, buck
         edited = texts[i][: len(texts[i]) - half] + texts[following][:half]
         expected[i] = (len(texts[i]), hashlib.sha256(edited.encode()).hexdigest())
     assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == expected and len(found) == len(ids)
+
+
+def broadcasts(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (3,), (1 << 40,)], "fingerprint long")
+    found = near_duplicates.linked_fingerprints(prints)
+    assert broadcasts(found) == 0
+    assert sorted(map(tuple, found.collect())) == [(3, 0), (1 << 40, 0)]
