@@ -118,7 +118,11 @@ def _draw_slots(sources: DataFrame) -> DataFrame:
 def mix_blocks(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """The mix as pieces of documents: ``shard``, ``place`` (of the source),
     ``block``, ``row``, ``start`` and ``words`` (a range of the document's
-    words). A block taken twice gives its pieces twice."""
+    words). A block taken twice gives its pieces twice.
+
+    Slots are made from a few rows, so Spark takes them for a small table; the
+    join is always shuffled, to keep them off the driver.
+    """
     placed, lanes = _place_in_blocks(sized, targets)
     sources = lanes.groupBy("place").agg(F.sum("blocks").alias("blocks")).join(targets, "place")
     wanted = F.col("blocks") * F.col("target") / F.col("source_size")
@@ -136,7 +140,7 @@ def mix_blocks(sized: DataFrame, targets: DataFrame) -> DataFrame:
             (F.least((F.col("b") + 1) * BLOCK_WORDS, "last") - F.col("from")).alias("words"),
         )
     )
-    return slots.join(pieces, ["place", "block"])
+    return slots.hint("merge").join(pieces, ["place", "block"])
 
 
 def number_and_size(docs: DataFrame, columns: Sequence[str], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

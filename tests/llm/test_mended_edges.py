@@ -112,3 +112,11 @@ def test_cells_of_fingerprints_are_never_broadcast(spark):
     found = near_duplicates.linked_fingerprints(prints)
     assert broadcasts(found) == 0
     assert sorted(map(tuple, found.collect())) == [(3, 0), (1 << 40, 0)]
+
+
+def test_slots_of_the_mix_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(i, "w " * 300, "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
+    sized = mixing.number_and_size(docs, ["source"])
+    mixed = mixing.mix_blocks(sized, mixing.source_targets(sized))
+    assert "SortMergeJoin [place" in mixed._jdf.queryExecution().executedPlan().toString()
+    assert mixed.agg(F.sum("words")).first()[0] > 6000
