@@ -81,7 +81,9 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> Da
     Fingerprints are cut into at least ``radius`` + 2 blocks, and entered in one
     table for each pair of blocks with both blocks as the key. Whatever differs
     in at most ``radius`` bits agrees in two blocks; matches are verified in
-    full, and taken from the table of the first two blocks that agree.
+    full, and taken from the table of the first two blocks that agree. The
+    tables are always shuffled: Spark plans by the size of the fingerprints
+    alone, and would send their many entries through the driver.
     """
     per_half = radius // 2 + 1 + radius % 2
     edges = [i * 64 // per_half for i in range(per_half + 1)]
@@ -103,7 +105,7 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> Da
     near = (1 - likeness(high, low, near_high, near_low)) * BITS <= radius
     differ = blocks(high.bitwiseXOR(near_high), low.bitwiseXOR(near_low))
     agree_before = sum(F.when((bits == 0) & (F.col("j") > i), 1).otherwise(0) for i, bits in enumerate(differ))
-    return tables(queries).join(found, "key").filter(near & (agree_before == 1)).drop("key", "j").distinct()
+    return tables(queries).hint("merge").join(found, "key").filter(near & (agree_before == 1)).drop("key", "j").distinct()
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -114,6 +114,13 @@ def test_cells_of_fingerprints_are_never_broadcast(spark):
     assert sorted(map(tuple, found.collect())) == [(3, 0), (1 << 40, 0)]
 
 
+def test_entries_of_the_fingerprint_search_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(0, 0), (0, 7), (-1, 5)], "high long, low long")
+    found = fingerprints.find_near(prints, prints.filter("low = 0"))
+    assert broadcasts(found) == 0
+    assert sorted(r.near_low for r in found.collect()) == [0, 7]
+
+
 def test_slots_of_the_mix_are_never_broadcast(spark):
     docs = spark.createDataFrame([(i, "w " * 300, "ab"[i % 2]) for i in range(20)], "doc_id long, text string, source string")
     sized = mixing.number_and_size(docs, ["source"])
