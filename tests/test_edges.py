@@ -62,3 +62,22 @@ def test_later_catalog_rows_replace_earlier_ones(spark, scratch):
     send("meta", "newest")
     catalog_upsert.run_catalog_upsert(spark, f"{scratch}/meta", f"{scratch}/attributes", f"{scratch}/state")
     assert title() == ["newest"]
+
+
+def test_ranks_need_no_second_shuffle_and_count_over_partitions(spark):
+    rows = [("big", i) for i in range(3000)] + [(f"u{i % 7}", i) for i in range(50)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "user_id string, n int").repartition(5)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for k, v in zip(old, ("-1", "false")):
+            spark.conf.set(k, v)
+        ranked = rank_within_groups(df, "user_id", [F.desc("n")])
+        assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
+        got = {(r.user_id, r.n): r["rank"] for r in ranked.collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    for user in {u for u, _ in rows if u}:
+        places = sorted((n for u, n in rows if u == user), reverse=True)
+        assert [got.pop((user, n)) for n in places] == list(range(1, len(places) + 1))
+    assert not got
