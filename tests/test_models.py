@@ -4,6 +4,7 @@ model, the genre forest and the tag experiments."""
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -315,3 +316,13 @@ def test_plain_coefficients_are_the_minimum(spark):
         gradient = (p - (y[:, None] == classes)).T @ x / len(x) + 0.01 * w
         assert np.abs(gradient).max() < 1e-6
         np.testing.assert_allclose(w.sum(axis=0), 0, atol=1e-8)
+
+
+def test_songs_are_recommended_from_the_factor_tables_alone(spark):
+    table = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    model = SimpleNamespace(userFactors=table([(1, [1.0, 0.0]), (2, [0.0, 1.0])]), itemFactors=table([(1, [3.0, 1.0]), (2, [1.0, 2.0])]))
+    users = spark.createDataFrame([("a", 1), ("b", 2)], "user_id string, user_int int")
+    songs = spark.createDataFrame([("x", 1), ("y", 2)], "song_id string, song_int int")
+    asked = spark.createDataFrame([("b",), ("b",)], "user_id string")
+    found = recommend_songs(CollaborativeModel(model, users, songs), asked, k=1).collect()
+    assert [tuple(r) for r in found] == [("b", 1, "y", 2.0)]
