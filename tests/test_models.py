@@ -7,6 +7,7 @@ import math
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -326,3 +327,19 @@ def test_songs_are_recommended_from_the_factor_tables_alone(spark):
     asked = spark.createDataFrame([("b",), ("b",)], "user_id string")
     found = recommend_songs(CollaborativeModel(model, users, songs), asked, k=1).collect()
     assert [tuple(r) for r in found] == [("b", 1, "y", 2.0)]
+
+
+def test_a_cell_returns_its_pairs_in_small_batches(monkeypatch):
+    monkeypatch.setattr(content, "_SCORED_AT_ONCE", 20)
+    rng = np.random.default_rng(4)
+    numbers = {c: rng.normal(size=30) for c in content.COEFFICIENT_COLUMNS[3:]}
+    coefs = pa.table({"user_id": [f"u{i}" for i in range(30)], **numbers})
+    x = rng.normal(size=(9, 5))
+    releases = pa.table({"track_id": [f"t{i}" for i in range(9)], "complete": [i != 4 for i in range(9)],
+                         "_x": [None if i == 4 else v.tolist() for i, v in enumerate(x)]})
+    found = content._cell_scorer(None)(coefs, releases)
+    assert max(len(batch) for batch in found.to_batches()) == 2
+    assert [u for u in found["user_id"].to_pylist()] == [f"u{i}" for i in range(30)]
+    for i, scores in enumerate(found["scores"].to_pylist()):
+        logits = [[numbers[f"b_{k}"][i] + sum(numbers[f"w_{k}_{j}"][i] * v[j] for j in range(5)) for k in range(11)] for v in x]
+        assert [s["confidence"] for s in scores] == [0 if r == 4 else int(np.argmax(logits[r])) for r in range(9)]
