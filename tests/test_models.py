@@ -343,3 +343,17 @@ def test_a_cell_returns_its_pairs_in_small_batches(monkeypatch):
     for i, scores in enumerate(found["scores"].to_pylist()):
         logits = [[numbers[f"b_{k}"][i] + sum(numbers[f"w_{k}_{j}"][i] * v[j] for j in range(5)) for k in range(11)] for v in x]
         assert [s["confidence"] for s in scores] == [0 if r == 4 else int(np.argmax(logits[r])) for r in range(9)]
+
+
+def test_only_the_best_pairs_of_a_product_leave_its_cells(spark):
+    listeners = spark.createDataFrame([(f"u{i}", i) for i in range(400)], "user_id string, n int")
+    releases = spark.createDataFrame([(f"t{i:03}", i) for i in range(300)], "track_id string, number int")
+
+    def scorer(block):
+        return lambda some: ((block["number"].to_numpy() * 7 + some["n"].to_numpy()[:, None]) % 11).astype(np.int32)
+
+    found = content.score_product(listeners, releases, scorer, tasks=4, keep_top=5).collect()
+    assert len(found) == 400 * 5
+    for user in range(400):
+        best = sorted((-((i * 7 + user) % 11), f"t{i:03}") for i in range(300))[:5]
+        assert sorted((-r["confidence"], r["track_id"]) for r in found if r["user_id"] == f"u{user}") == best
