@@ -383,3 +383,16 @@ def test_numbering_and_ranks_of_empty_input(spark):
     assert indexing.with_global_row_number(empty, [F.col("v")], "n").count() == 0
     assert indexing.rank_within_groups(empty, "g", [F.col("v")]).count() == 0
     assert indexing.build_dictionary(empty, "g", "id").count() == 0
+
+
+def test_sources_without_repeats_are_merged_without_a_shuffle(spark, capsys):
+    one = spark.createDataFrame([("u", "t", 3), ("u", "t", 3)], "user_id string, track_id string, confidence int")
+    scores, contents = one.withColumnRenamed("confidence", "score"), one.limit(1)
+    once = ranking.merge_candidates(scores, one, contents, content_once=True)
+    checked = ranking.merge_candidates(scores, one, one)
+    shuffles = []
+    for merged in (once, checked):
+        merged.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+        assert sorted(map(tuple, merged.collect())) == [("u", "t", 3, s) for s in ("collaborative", "content", "similar")]
+    assert shuffles == [1, 2]
