@@ -2,7 +2,7 @@
 
 Word n-grams are hashed Rabin-Karp style: prefix sums of a polynomial over the
 words' hashes give the fingerprint of any n-gram by one subtraction. Numbers of
-fingerprints alone are shuffled first. An n-gram can only be frequent if its
+short fingerprints alone are shuffled first. An n-gram can only be frequent if its
 parts are, so after each scan the frequent fingerprints are marked in a bit
 table of fixed size, and the next scan looks at longer n-grams only where all
 their parts are marked. What is marked in the end is counted exactly, by
@@ -21,17 +21,19 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sonora.llm.words import hash_ranges, steps
+from sonora.llm.words import hash_ranges, text_steps
 from sonora.session import materialize
 
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 UNKNOWN = "und"
-#: Bits of a table of frequent fingerprints: 8 MB, at any size of the corpus.
+#: Bits of a table of frequent fingerprints (32 at most): 8 MB, at any size of the corpus.
 TABLE_BITS = 26
 #: Bytes of text whose n-grams a task holds at once.
-_STEP_BYTES = 2_000_000
+_STEP_BYTES = 1_000_000
+#: Phrases written out in one Arrow batch; each brings up to 14 parts along.
+_WRITTEN_TOGETHER = 20_000
 
 #: Odd numbers, so that they have inverses modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -125,13 +127,16 @@ def _merged(grams: _Grams, at: np.ndarray, words: int) -> tuple:
 def _frequent_prints(docs: DataFrame, lengths: list[int], min_count: int, parts: Broadcast | None = None, part_words: int = 0) -> DataFrame:
     """Fingerprints found ``min_count`` times or more among the n-grams of
     some lengths. With ``parts``, only n-grams count whose parts of
-    ``part_words`` words are all marked there."""
+    ``part_words`` words are all marked there.
+
+    Only the last 32 bits of a fingerprint are shuffled, as no more than the
+    bits of a table are used. N-grams that share them are counted together,
+    so a frequent one is never missed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in steps(texts, _STEP_BYTES):
-                grams = _Grams(texts[part])
+            for _, texts in text_steps(batch.column(0), _STEP_BYTES):
+                grams = _Grams(texts)
                 if parts is not None:
                     starts = grams.starts(part_words)
                     good = np.zeros(len(grams.start), bool)
@@ -140,11 +145,11 @@ def _frequent_prints(docs: DataFrame, lengths: list[int], min_count: int, parts:
                     at = grams.starts(words)
                     for i in range(words - part_words + 1) if parts is not None else ():
                         at = at[good[at + i]]
-                    _, _, fingerprint, _, found = _merged(grams, at, words)
-                    yield pa.RecordBatch.from_arrays([pa.array(fingerprint), pa.array(found)], ["print", "found"])
+                    fingerprint, found = np.unique(grams.prints(at, words)[0].astype(np.uint32), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(fingerprint.view(np.int32)), pa.array(found)], ["print", "found"])
                 del grams  # before the next ones are made
 
-    found = docs.select("text").mapInArrow(run, "print long, found long")
+    found = docs.select("text").mapInArrow(run, "print int, found long")
     return found.groupBy("print").agg(F.sum("found").alias("a")).where(F.col("a") >= min_count)
 
 
@@ -161,9 +166,8 @@ def _scan(docs: DataFrame, schema: str, read: Callable[[_Grams], Iterator[tuple]
                 if pointed is not None:
                     pointer, first = np.unique(rows.column(2).to_numpy(), return_index=True)
                     rows = rows.take(pa.array(first[_marked(pointed.value, pointer.view(np.uint64))]))
-                texts = rows.column(1).to_pylist()
-                for part in steps(texts, _STEP_BYTES):
-                    grams = _Grams(texts[part])
+                for part, texts in text_steps(rows.column(1), _STEP_BYTES):
+                    grams = _Grams(texts)
                     pointers = rows.column(2).slice(part.start)
                     for at, *columns in read(grams):
                         own = [pa.repeat(lang, len(at)), pointers.take(pa.array(grams.text[at]))]
@@ -200,17 +204,19 @@ def _write_out(docs: DataFrame, phrases: DataFrame, max_words: int, table_bits:
             at = at[_marked(marked.value, grams.prints(at, words)[0])]
             if not len(at):
                 continue
-            at, *key, _ = _merged(grams, at, words)
-            parts = [
-                np.stack([np.full(len(at), skip), np.full(len(at), size), *(p.view(np.int64) for p in grams.prints(at + skip, size))], 1)
-                for size in range(1, words)
-                for skip in range(words - size + 1)
-            ]
-            flat = np.ascontiguousarray(np.stack(parts, 1).reshape(-1, 4).T)
-            ends = np.arange(len(at) + 1, dtype=np.int32) * len(parts)
-            of_parts = pa.StructArray.from_arrays([pa.array(c) for c in flat], ["skip", "size", "print", "check"])
-            phrase = pa.array([grams.phrase(i, words) for i in at.tolist()], pa.binary())
-            yield at, *key, phrase, pa.ListArray.from_arrays(pa.array(ends), of_parts)
+            merged = _merged(grams, at, words)[:-1]
+            for i in range(0, len(merged[0]), _WRITTEN_TOGETHER):
+                at, *key = (c[i : i + _WRITTEN_TOGETHER] for c in merged)
+                parts = [
+                    np.stack([np.full(len(at), skip), np.full(len(at), size), *(p.view(np.int64) for p in grams.prints(at + skip, size))], 1)
+                    for size in range(1, words)
+                    for skip in range(words - size + 1)
+                ]
+                flat = np.ascontiguousarray(np.stack(parts, 1).reshape(-1, 4).T)
+                ends = np.arange(len(at) + 1, dtype=np.int32) * len(parts)
+                of_parts = pa.StructArray.from_arrays([pa.array(c) for c in flat], ["skip", "size", "print", "check"])
+                phrase = pa.array([grams.phrase(i, words) for i in at.tolist()], pa.binary())
+                yield at, *key, phrase, pa.ListArray.from_arrays(pa.array(ends), of_parts)
 
     schema = "words int, print long, check long, phrase binary, parts array<struct<skip:long,size:long,print:long,check:long>>"
     found = _scan(docs, schema, read, pointed)

@@ -108,6 +108,17 @@ def test_collocations_equal_plain_loops(spark, small_batches, table_bits):
     assert sorted(tuple(r) for r in found.collect()) == collocations_by_loops(rows, 5, 150)
 
 
+def test_frequent_words_are_marked_by_short_fingerprints(spark):
+    """Half as wide in the shuffle, they still mark every frequent word."""
+    words = [f"w{i}" for i in range(200)]
+    docs = spark.createDataFrame([(" ".join(words[: 100 + i % 2]).encode(),) for i in range(6)], "text binary")
+    frequent = collocations._frequent_prints(docs, [1], 6)
+    assert dict(frequent.dtypes)["print"] == "int" and frequent.count() == 100
+    table = collocations._mark(frequent, "print", 26)
+    grams = collocations._Grams([" ".join(words).encode()])
+    assert collocations._marked(table.value, grams.prints(grams.starts(1), 1)[0]).tolist() == [True] * 100 + [False] * 100
+
+
 def test_collocations_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("a b c", "en")], "text string, lang string")
     assert collocations.collocations(docs).count() == 0
