@@ -19,7 +19,7 @@ from sonora.operators.collaborative import user_dictionary as build_user_diction
 from sonora.operators.indexing import grow_stored_dictionary, rank_within_groups
 from sonora.plans.shared_sql import CLEAN_PLAYS_CTE, SONG_DETAILS_CTE
 from sonora.plans.tables import ListeningTables
-from sonora.session import scratch_path
+from sonora.session import materialize, scratch_path
 
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +156,16 @@ def approx_play_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def unknown_song_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Played songs missing from the catalog, with their listeners and plays.
+
+    The songs are found first, so that only their plays are cleaned. They are
+    written as hashes, small enough for Spark to send them to the plays; a
+    known song of the same hash drops out in the end."""
     t = ListeningTables(spark, tables_dir)
-    return catalog.unknown_song_plays(t.clean_plays, t.track_metadata)
+    unknown = catalog.unknown_songs(t.plays, t.track_metadata).select(F.xxhash64("song_id").alias("_song"))
+    unknown = materialize(unknown, "unknown_songs")
+    clean = plays.clean_plays(t.plays.join(unknown, F.xxhash64("song_id") == F.col("_song"), "left_semi"))
+    return catalog.unknown_song_plays(clean, t.track_metadata)
 
 
 UNKNOWN_SONG_PLAYS_SQL = f"""

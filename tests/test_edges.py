@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sonora.functions.expressions import decimal_or_null
 from sonora.operators import content, tags
 from sonora.operators.indexing import rank_within_groups
+from sonora.plans import listening
 from sonora.sources import schemas, tables
 from sonora.streaming import catalog_upsert
 
@@ -81,3 +82,20 @@ def test_ranks_need_no_second_shuffle_and_count_over_partitions(spark):
         places = sorted((n for u, n in rows if u == user), reverse=True)
         assert [got.pop((user, n)) for n in places] == list(range(1, len(places) + 1))
     assert not got
+
+
+def test_only_plays_of_unknown_songs_are_cleaned(spark, scratch):
+    """With a catalog too large to be sent to the plays, made up for the test."""
+    played = [(f"u{i % 50}", f"s{i % 400}", 1 + i % 3) for i in range(2000)] + [("u1", "lost", 2), ("u1", "lost", 5), ("u2", "lost", 0), ("u3", "lost", 1)]
+    spark.createDataFrame(played, schemas.PLAYS).write.parquet(f"{scratch}/plays.parquet")
+    songs = spark.range(400).select(F.format_string("t%d", "id").alias("track_id"), F.format_string("s%d", "id").alias("song_id"))
+    songs.write.parquet(f"{scratch}/track_metadata.parquet")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1500)
+    try:
+        found = listening.unknown_song_plays(spark, str(scratch))
+        assert [tuple(r) for r in found.collect()] == [("lost", 2, 6)]
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
